@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CLEANING, CleaningRules
-from tillroll.operators.labels import override_label, resolve_descriptions
+from tillroll.operators.labels import label_repair_violations, override_label, resolve_descriptions
 from tillroll.operators.normalize import normalize_lines
 from tillroll.schema import CLEAN_LINE_COLUMNS
 
@@ -44,8 +44,22 @@ def apply_resolution(norm: DataFrame, resolved: DataFrame, rules: CleaningRules
     ).select(*CLEAN_LINE_COLUMNS)
 
 
-def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
-    """Cleaned lines with repaired descriptions, issue tags and flags; no row is dropped."""
+class AmbiguousRepair(ValueError):
+    """Raised in strict mode when a code has tied winners or several placeholders."""
+
+
+def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, strict: bool = False) -> DataFrame:
+    """Cleaned lines with repaired descriptions, issue tags and flags; no row is dropped.
+
+    Ties between top-weight labels go to the smallest label.  With
+    `strict=True` any tie or code with several placeholders raises instead
+    (one small aggregation over the label dictionary, run eagerly).
+    """
     norm = normalize_lines(raw, rules)
+    if strict:
+        problems = label_repair_violations(norm, rules).limit(20).collect()
+        if problems:
+            listed = ", ".join(f"{r.check_name}:{r.stock_code}" for r in problems)
+            raise AmbiguousRepair(f"ambiguous description repair: {listed}")
     resolved = resolve_descriptions(norm, rules)
     return apply_resolution(norm, resolved, rules)

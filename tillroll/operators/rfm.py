@@ -16,10 +16,6 @@ from tillroll.functions.text import contains_upper_c
 from tillroll.operators.normalize import exact_sum, line_value
 
 
-class MetricOutOfRange(ValueError):
-    """Raised when a customer's metric lies outside every scoring bin."""
-
-
 def scoring_lines(lines: DataFrame) -> DataFrame:
     """Uncancelled lines of known customers; repeated lines count."""
     return lines.where(~contains_upper_c("invoice") & F.col("customer_id").isNotNull())
@@ -125,7 +121,10 @@ def score_customers(metrics: DataFrame, rules: ScoringRules = DEFAULT_SCORING, o
     return scored.withColumns(
         {
             "rfm_score": rfm_code(F.col("r_score"), F.col("f_score"), F.col("m_score")),
-            "segment": segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score"), rules.segments),
+            "segment": F.when(
+                F.col("r_score").isNotNull() & F.col("f_score").isNotNull() & F.col("m_score").isNotNull(),
+                segment_of(F.col("r_score"), F.col("f_score"), F.col("m_score"), rules.segments),
+            ),
         }
     )
 
