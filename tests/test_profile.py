@@ -10,10 +10,10 @@ def test_interpolated_quartiles(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (4,)], "quantity long").withColumn("price", F.lit(None).cast("double"))
     r = {x.column_name: x for x in profile.describe_numeric(df, ("quantity", "price")).collect()}
     q = r["quantity"]
-    assert (q.count, q.min, q.q25, q.q50, q.q75, q.max) == (4, 1.0, 1.75, 2.5, 3.25, 4.0)
+    assert (q["count"], q.min, q.q25, q.q50, q.q75, q.max) == (4, 1.0, 1.75, 2.5, 3.25, 4.0)
     assert abs(q.std - 1.2909944487358056) < 1e-12
     p = r["price"]
-    assert p.count == 0 and p.mean is None and p.q50 is None
+    assert p["count"] == 0 and p.mean is None and p.q50 is None
 
 
 def test_quartiles_across_many_partitions(spark):

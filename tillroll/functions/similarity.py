@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -44,10 +45,62 @@ def lcs_length_py(a: str, b: str) -> int:
     return n - v.bit_count()
 
 
-@F.pandas_udf(T.IntegerType())
-def lcs_length(a: pd.Series, b: pd.Series) -> pd.Series:
+def lcs_lengths(a: list[str], b: list[str]) -> np.ndarray:
+    """LCS lengths of many pairs at once.
+
+    Pairs whose longer string fits in 63 bits run the bit-parallel update as
+    numpy uint64 vector operations over the whole batch (one step per
+    character position of the shorter string); longer pairs use Python
+    integers as bit vectors.
+    """
+    n = len(a)
+    out = np.zeros(n, dtype=np.int32)
+    longer = [x if len(x) >= len(y) else y for x, y in zip(a, b)]
+    shorter = [y if len(x) >= len(y) else x for x, y in zip(a, b)]
+    la = np.fromiter((len(x) for x in longer), dtype=np.int64, count=n)
+    lb = np.fromiter((len(y) for y in shorter), dtype=np.int64, count=n)
+    small = np.flatnonzero((la <= 63) & (lb > 0))
+    for i in np.flatnonzero(~((la <= 63) & (lb > 0))):
+        out[i] = lcs_length_py(longer[i], shorter[i])
+    if small.size == 0:
+        return out
+    m = small.size
+    la_s, lb_s = la[small], lb[small]
+    a_cat = np.frombuffer("".join(longer[i] for i in small).encode("utf-32-le"), dtype=np.uint32)
+    b_cat = np.frombuffer("".join(shorter[i] for i in small).encode("utf-32-le"), dtype=np.uint32)
+    _, codes = np.unique(np.concatenate([a_cat, b_cat]), return_inverse=True)
+    a_codes, b_codes = codes[: a_cat.size], codes[a_cat.size :]
+    width = int(codes.max()) + 2  # the last column stays zero and pads short rows
+    masks = np.zeros((m, width), dtype=np.uint64)
+    rows = np.repeat(np.arange(m), la_s)
+    starts = np.repeat(np.cumsum(la_s) - la_s, la_s)
+    pos = (np.arange(a_cat.size) - starts).astype(np.uint64)
+    np.bitwise_or.at(masks, (rows, a_codes), np.left_shift(np.uint64(1), pos))
+    max_b = int(lb_s.max())
+    padded = np.full((m, max_b), width - 1, dtype=np.int64)
+    b_rows = np.repeat(np.arange(m), lb_s)
+    b_pos = np.arange(b_cat.size) - np.repeat(np.cumsum(lb_s) - lb_s, lb_s)
+    padded[b_rows, b_pos] = b_codes
+    full = np.left_shift(np.uint64(1), la_s.astype(np.uint64)) - np.uint64(1)
+    v = full.copy()
+    idx = np.arange(m)
+    for j in range(max_b):
+        u = v & masks[idx, padded[:, j]]
+        v = ((v + u) | (v - u)) & full
+    out[small] = (la_s - np.bitwise_count(v)).astype(np.int32)
+    return out
+
+
+def _lcs_batch(a: pd.Series, b: pd.Series) -> pd.Series:
     """LCS length of each pair of strings (nulls give 0)."""
-    return pd.Series([lcs_length_py(x or "", y or "") for x, y in zip(a, b)], dtype="int32")
+    xs = [x if isinstance(x, str) else "" for x in a]
+    ys = [y if isinstance(y, str) else "" for y in b]
+    return pd.Series(lcs_lengths(xs, ys), dtype="int32")
+
+
+# Marked non-deterministic only so that the optimizer neither pushes a filter
+# holding it below the cheap bounds nor evaluates it twice.
+lcs_length = F.pandas_udf(_lcs_batch, T.IntegerType()).asNondeterministic()
 
 
 def ratio_score(lcs: Column, len_a: Column, len_b: Column) -> Column:

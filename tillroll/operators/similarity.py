@@ -30,24 +30,47 @@ from pyspark.sql import functions as F
 from tillroll.config import SIMILARITY_THRESHOLD, SUGGESTION_LIMIT
 from tillroll.functions.similarity import lcs_length, min_length_ratio, ratio_score
 from tillroll.functions.text import token_sort_key
+from tillroll.session import shared_dir
 
 # Characters counted one by one for the count filter; others share one bucket.
 _COUNTED = "abcdefghijklmnopqrstuvwxyz0123456789_ "
 
 
+def _spread(pairs: DataFrame) -> DataFrame:
+    """Hash-spread candidate pairs over the shuffle partitions before the LCS UDF.
+
+    Candidate tables are small in bytes, so adaptive execution would
+    otherwise coalesce them into a single task and run every comparison
+    on one core.
+    """
+    n = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(n, "key_a", "key_b")
+
+
 def _need(len_a: Column, len_b: Column, threshold: int) -> Column:
     """Smallest LCS that can still round to the threshold."""
     return F.ceil((F.lit(threshold - 0.5) * (len_a + len_b)) / F.lit(200.0))
 
 
 def label_keys(labels: DataFrame, label: str = "label") -> DataFrame:
-    """Distinct labels with their token-sort key."""
-    return labels.where(F.col(label).isNotNull()).select(F.col(label).alias("label")).distinct().withColumn(
-        "key", token_sort_key(F.col("label"))
+    """Distinct labels with their token-sort key, checkpointed for reuse by the pair joins."""
+    shared_dir(labels.sparkSession)
+    return (
+        labels.where(F.col(label).isNotNull())
+        .select(F.col(label).alias("label"))
+        .distinct()
+        .withColumn("key", token_sort_key(F.col("label")))
+        .checkpoint()
     )
 
 
 def _key_table(keys: DataFrame) -> DataFrame:
+    """Distinct non-empty keys with length, characters and character counts.
+
+    The table is checkpointed: it is read by several joins, and keeping it
+    in the shared folder means the lines behind it are scanned once.
+    """
+    shared_dir(keys.sparkSession)
     counted = F.array(*[F.lit(c) for c in _COUNTED])
     return (
         keys.select("key")
@@ -60,6 +83,7 @@ def _key_table(keys: DataFrame) -> DataFrame:
         )
         .withColumn("counts", F.transform(counted, lambda c: F.size(F.filter(F.col("chars"), lambda x: x == c))))
         .withColumn("other", F.col("len") - F.aggregate(F.col("counts"), F.lit(0), lambda acc, x: acc + x))
+        .checkpoint()
     )
 
 
@@ -67,17 +91,27 @@ def _verify(cands: DataFrame, table: DataFrame, threshold: int) -> DataFrame:
     """Count filter, then exact score, for candidate key pairs (key_a < key_b)."""
     a = table.select(F.col("key").alias("key_a"), F.col("len").alias("len_a"), F.col("counts").alias("ca"), F.col("other").alias("oa"))
     b = table.select(F.col("key").alias("key_b"), F.col("len").alias("len_b"), F.col("counts").alias("cb"), F.col("other").alias("ob"))
-    bound = F.aggregate(F.zip_with("ca", "cb", lambda x, y: F.least(x, y)), F.lit(0), lambda acc, x: acc + x) + F.least("oa", "ob")
+    bound = _count_bound(F.col("ca"), F.col("cb"), F.col("oa"), F.col("ob"))
     need = _need(F.col("len_a"), F.col("len_b"), threshold)
-    survivors = cands.join(a, "key_a").join(b, "key_b").where(bound >= need)
+    survivors = _spread(cands.join(a, "key_a").join(b, "key_b").where(bound >= need))
     scored = survivors.withColumn("lcs", lcs_length(F.col("key_a"), F.col("key_b"))).withColumn(
         "score", ratio_score(F.col("lcs"), F.col("len_a"), F.col("len_b"))
     )
     return scored.where(F.col("score") >= threshold).select("key_a", "key_b", "score")
 
 
+def _count_bound(ca: Column, cb: Column, oa: Column, ob: Column) -> Column:
+    """Overlap of two character-count vectors: an upper bound of the LCS."""
+    return F.aggregate(F.zip_with(ca, cb, lambda x, y: F.least(x, y)), F.lit(0), lambda acc, x: acc + x) + F.least(oa, ob)
+
+
 def similar_keys(keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD) -> DataFrame:
-    """Exact pairs of distinct non-empty keys (key_a < key_b) scoring at least the threshold."""
+    """Exact pairs of distinct non-empty keys (key_a < key_b) scoring at least the threshold.
+
+    A candidate pair is produced only at the rarest prefix character the two
+    keys share, so each pair appears once and no de-duplication shuffle is
+    needed; the length and count bounds are checked in the same step.
+    """
     table = _key_table(keys)
     ratio = min_length_ratio(threshold)
     tokens = table.select("key", "len", F.posexplode("chars").alias("pos", "ch")).withColumn(
@@ -93,20 +127,31 @@ def similar_keys(keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD) -> Data
         tokens.join(F.broadcast(order.select("ch", "occ", "rank")), ["ch", "occ"])
         .withColumn("r", F.row_number().over(Window.partitionBy("key").orderBy("rank")))
         .where(F.col("r") <= F.col("len") - min_need + 1)
-        .select("key", "len", "rank")
+        .select("key", "rank")
+    )
+    per_key = prefix.groupBy("key").agg(F.array_sort(F.collect_list("rank")).alias("ranks")).join(table, "key")
+    side = per_key.select("key", "len", "counts", "other", "ranks")
+    pa = prefix.join(side, "key").select(
+        "rank", *[F.col(c).alias(f"{c}_a") for c in ("key", "len", "counts", "other", "ranks")]
+    )
+    pb = prefix.join(side, "key").select(
+        "rank", *[F.col(c).alias(f"{c}_b") for c in ("key", "len", "counts", "other", "ranks")]
     )
-    pa = prefix.select(F.col("key").alias("key_a"), F.col("len").alias("len_a"), "rank")
-    pb = prefix.select(F.col("key").alias("key_b"), F.col("len").alias("len_b"), "rank")
+    need = _need(F.col("len_a"), F.col("len_b"), threshold)
     cands = (
         pa.join(pb, "rank")
         .where(
             (F.col("key_a") < F.col("key_b"))
             & (F.least("len_a", "len_b") >= F.greatest("len_a", "len_b") * F.lit(ratio))
+            & (F.array_min(F.array_intersect("ranks_a", "ranks_b")) == F.col("rank"))
+            & (_count_bound(F.col("counts_a"), F.col("counts_b"), F.col("other_a"), F.col("other_b")) >= need)
         )
-        .select("key_a", "key_b")
-        .distinct()
+        .select("key_a", "key_b", "len_a", "len_b")
     )
-    return _verify(cands, table, threshold)
+    scored = _spread(cands).withColumn("lcs", lcs_length(F.col("key_a"), F.col("key_b"))).withColumn(
+        "score", ratio_score(F.col("lcs"), F.col("len_a"), F.col("len_b"))
+    )
+    return scored.where(F.col("score") >= threshold).select("key_a", "key_b", "score")
 
 
 def similar_keys_bruteforce(keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -114,7 +159,7 @@ def similar_keys_bruteforce(keys: DataFrame, threshold: int = SIMILARITY_THRESHO
     table = _key_table(keys)
     a = table.select(F.col("key").alias("key_a"))
     b = table.select(F.col("key").alias("key_b"))
-    cands = a.join(b, F.col("key_a") < F.col("key_b"))
+    cands = _spread(a.join(b, F.col("key_a") < F.col("key_b")))
     scored = cands.withColumn("lcs", lcs_length(F.col("key_a"), F.col("key_b"))).withColumn(
         "score", ratio_score(F.col("lcs"), F.length("key_a"), F.length("key_b"))
     )
@@ -198,7 +243,7 @@ def suggestion_pairs(
     threshold gives the same top list.
     """
     keyed = label_keys(labels)
-    pairs = similar_label_pairs(keyed.select("label"), threshold)
+    pairs = label_pairs(keyed, similar_keys(keyed, threshold))
     directed = (
         pairs.select(F.col("label_a").alias("a"), F.col("label_b").alias("b"), "score")
         .unionByName(pairs.select(F.col("label_b").alias("a"), F.col("label_a").alias("b"), "score"))
