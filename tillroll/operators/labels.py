@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_CLEANING, CleaningRules
 from tillroll.functions.rules import issue_category
 from tillroll.functions.text import is_upper_case
+from tillroll.session import shared_dir
 
 
 def excluded_winner(code: Column, label: Column, rules: CleaningRules = DEFAULT_CLEANING) -> Column:
@@ -93,8 +94,13 @@ class Repair:
 
 
 def repair_labels(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> Repair:
-    """Run both repair passes on the label dictionary of normalised lines."""
-    weights = label_weights(lines)
+    """Run both repair passes on the label dictionary of normalised lines.
+
+    The dictionary is checkpointed to the shared folder: every pass reads it
+    several times, and without the checkpoint each read would rescan the lines.
+    """
+    shared_dir(lines.sparkSession)
+    weights = label_weights(lines).checkpoint()
     first = code_summary(weights, rules=rules)
 
     # Pass 1: placeholders of conflicting codes with a winner become the winner.

@@ -60,7 +60,9 @@ def parse_all(lines: DataFrame, null_tokens=CSV_NULL_TOKENS, header: str = CSV_H
         _SPLIT_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "quote": '"', "escape": '"'},
     )
-    parsed = classify_lines(lines, header).withColumn("p", split)
+    # Each step sits behind a one-row generator: a filter on `good` cannot be
+    # pushed through it, so every line is split and typed exactly once.
+    parsed = classify_lines(lines, header).select("*", F.inline(F.array(F.struct(split.alias("p")))))
     fields = {name: null_if_token(F.col(f"p.f{i}"), null_tokens) for i, name in enumerate(_FIELDS)}
     quantity, q_ok = _typed(fields["quantity"], _WHOLE, "bigint")
     ts, t_ok = _typed(fields["invoice_ts"], _TIMESTAMP, "timestamp_ntz")
@@ -75,12 +77,7 @@ def parse_all(lines: DataFrame, null_tokens=CSV_NULL_TOKENS, header: str = CSV_H
         .when(~c_ok, F.lit("bad_customer_id"))
     )
     is_record = F.col("kind") == "record"
-    return parsed.select(
-        "file",
-        "line_no",
-        "text",
-        "kind",
-        "crlf",
+    typed = F.struct(
         fields["invoice"].alias("invoice"),
         fields["stock_code"].alias("stock_code"),
         fields["description"].alias("description"),
@@ -90,7 +87,10 @@ def parse_all(lines: DataFrame, null_tokens=CSV_NULL_TOKENS, header: str = CSV_H
         cust.alias("customer_id"),
         fields["country"].alias("country"),
         F.when(is_record, reason).alias("reason"),
-        F.when(is_record, reason.isNull()).alias("good"),
+    )
+    return (
+        parsed.select("file", "line_no", "text", "kind", "crlf", F.inline(F.array(typed)))
+        .withColumn("good", F.when(F.col("kind") == "record", F.col("reason").isNull()))
     )
 
 
