@@ -7,14 +7,10 @@ executors, so written tables survive the loss of any of them.
 
 from __future__ import annotations
 
-import logging
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
-
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tillroll") -> SparkSession:
     """A session with adaptive execution on, for scripts and tests."""
@@ -32,21 +28,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The folder that all machines of the session share.
 
-    Read from `spark.checkpoint.dir` (or the context's checkpoint folder).
-    Only when neither is set, as in a bare local session, a fresh folder is
-    made and registered as the checkpoint folder.
+    It is the one named by `spark.checkpoint.dir`, else the checkpoint folder
+    set on the context, else a folder in the SQL warehouse, which executors
+    must be able to write anyway. The context checkpoints there too.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="tillroll-ckpt-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", base)
-        spark.sparkContext.setCheckpointDir(base)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tillroll"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
