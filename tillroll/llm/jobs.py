@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import licenses, mixing, packing, token_files, url_filter
+from tillroll.llm import licenses, mixing, packing, simhash, token_files, url_filter
 from tillroll.llm.storage import Scratch
 from tillroll.sources.tables import read_table
 
@@ -27,6 +27,13 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    with Scratch(spark, "near-duplicates") as tmp:
+        found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), tmp)
+        return tmp.result(found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"))
