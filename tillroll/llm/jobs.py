@@ -5,11 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import licenses, mixing, packing, simhash, token_files, url_filter
+from tillroll.llm import licenses, line_model, mixing, packing, quality_model, simhash, token_files, url_filter, warc
 from tillroll.llm.storage import Scratch
 from tillroll.sources.tables import read_table
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and return what each page's record says when the archives are read back."""
+    page = lambda record: F.substring_index(record, ":", -1).cast("long")
+    with Scratch(spark, "archived-pages") as tmp:
+        folder = f"{tmp.root}/steps/archives"
+        packages = tmp.keep(warc.write_packages(read_table(spark, data_dir, "pages"), folder, tmp), "packages")
+        places = warc.locate_records(packages.repartition(max(1, packages.count())), folder)
+        records = warc.read_records(places, folder, with_payload=False)
+        return tmp.result(records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, by a model fitted on four fifths of the labels at most."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality_model.train(docs, labels.where(~held_out))
+    predicted = (F.col("score") >= quality_model.THRESHOLD).cast("int")
+    return quality_model.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and line counts of every document, and whether the quality rules keep it."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return line_model.judge_documents(docs, line_model.train(docs, labels))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
     mixed = mixing.mix(read_table(spark, data_dir, "documents"))
