@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import licenses, line_model, mixing, packing, quality_model, simhash, token_files, url_filter, warc
+from tillroll.llm import licenses, line_model, mixing, near_vectors, packing, quality_model, simhash, token_files, url_filter, warc
 from tillroll.llm.storage import Scratch
 from tillroll.sources.tables import read_table
 
@@ -60,6 +60,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         return tmp.result(found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each embedding belongs to, and its number of links."""
+    with Scratch(spark, "near-vectors") as tmp:
+        found = near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"), tmp)
+        return tmp.result(found.withColumn("kept", F.col("vec_id") == F.col("component_id")))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"))
