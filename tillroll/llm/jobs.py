@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import licenses, line_model, mixing, near_vectors, packing, quality_model, simhash, token_files, url_filter, warc
@@ -21,13 +21,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         return tmp.result(records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")))
 
 
+def held_out() -> Column:
+    """Whether a document is kept apart for measuring models: a fixed fifth of them."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def trained_quality_model(spark: SparkSession, data_dir: str) -> quality_model.FactorisationMachine:
+    """The quality classifier, fitted on labelled documents that are not held out."""
+    return quality_model.train(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out()))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score of every document, by a model fitted on four fifths of the labels at most."""
-    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = quality_model.train(docs, labels.where(~held_out))
+    """Quality score of every document, by a model fitted on the labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = trained_quality_model(spark, data_dir)
     predicted = (F.col("score") >= quality_model.THRESHOLD).cast("int")
-    return quality_model.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return quality_model.score_documents(docs, model).select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

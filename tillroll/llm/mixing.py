@@ -171,5 +171,5 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_c
     """The rows of `docs`, each repeated as often as the mix takes it (not at all for 0 copies)."""
     copies = mix(docs, weights, max_copies).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
     rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    repeated = rows.join(copies, F.col("id") == F.col("doc_id")).where("copies > 0")
+    repeated = rows.join(copies, F.col("id").eqNullSafe(F.col("doc_id"))).where("copies > 0")
     return repeated.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

@@ -177,10 +177,13 @@ def near_duplicates(docs: DataFrame, tmp: Scratch, shingle_words: int = SHINGLE_
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The rows of `docs` without near-duplicates: of each group the document with the smallest `doc_id` stays.
 
-    Repeated rows of that document count as near-duplicates of each other: one stays.
+    Repeated rows of that document count as near-duplicates of each other: one
+    stays. Rows without a `doc_id` are not compared and all stay.
     """
     spark = docs.sparkSession
+    known = docs.where("doc_id is not null")
     with Scratch(spark, "near-duplicates") as tmp:
-        kept = tmp.result(near_duplicates(docs, tmp, shingle_words).where("doc_id = component_id").select("doc_id").distinct())
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
-    return rows.join(kept, F.col("id") == F.col("doc_id")).groupBy("id").agg(F.first("row").alias("row")).select("row.*")
+        kept = tmp.result(near_duplicates(known, tmp, shingle_words).where("doc_id = component_id").select("doc_id").distinct())
+    rows = known.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
+    first = rows.join(kept, F.col("id") == F.col("doc_id")).groupBy("id").agg(F.first("row").alias("row"))
+    return first.select("row.*").union(docs.where("doc_id is null"))
