@@ -30,7 +30,8 @@ N_FEATURES = WORD_FEATURES + len(STATISTICS) + 1
 FACTORS = 4
 #: Labelled documents used for fitting at most.
 MAX_LABELLED = 6000
-EPOCHS = 25
+#: Passes over the sample; more if it is so small that these are fewer than MIN_STEPS steps.
+EPOCHS, MIN_STEPS = 25, 500
 BATCH = 128
 DECAY = 1e-4
 #: Score from which a document counts as good.
@@ -83,8 +84,10 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Factor
     rate = np.clip(labels.mean(), 0.01, 0.99)
     model.bias = float(np.log(rate / (1 - rate)))
     moments = [np.zeros_like(a) for a in (model.weights, model.weights, model.factors, model.factors)]
-    step, last = 0, EPOCHS * -(-len(rows) // BATCH)
-    for _ in range(EPOCHS):
+    batches = -(-len(rows) // BATCH)
+    epochs = max(EPOCHS, -(-MIN_STEPS // batches))
+    step, last = 0, epochs * batches
+    for _ in range(epochs):
         order = random.permutation(len(rows))
         for at in range(0, len(rows), BATCH):
             chosen = order[at : at + BATCH]

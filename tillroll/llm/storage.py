@@ -26,6 +26,7 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = f"{shared_dir(spark)}/tillroll-corpus/{job}-{uuid.uuid4().hex}"
+        self.paths: dict[str, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -34,10 +35,12 @@ class Scratch:
         self._remove(f"{self.root}/steps")
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
-        return self._written(df, f"{self.root}/steps/{name}")
+        """Write a table and read it back; a name may be used again, and `drop` removes its last table."""
+        self.paths[name] = f"{self.root}/steps/{name}-{uuid.uuid4().hex}"
+        return self._written(df, self.paths[name])
 
     def drop(self, name: str) -> None:
-        self._remove(f"{self.root}/steps/{name}")
+        self._remove(self.paths.pop(name))
 
     def result(self, df: DataFrame) -> DataFrame:
         return self._written(df, f"{self.root}/result")
