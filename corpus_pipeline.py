@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of tokenized documents, each with its place in the training sequences."""
     with Scratch(spark, "packed-corpus") as tmp:
-        return tmp.result(packing.pack(docs, tmp))
+        return packing.pack(docs, tmp)
 
 
 STAGES = [
@@ -55,4 +55,4 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark, "corpus") as tmp:
         for name, stage in STAGES[:-1]:
             docs = tmp.keep(stage(spark, docs, data_dir), name)
-        return tmp.result(STAGES[-1][1](spark, docs, data_dir))
+        return STAGES[-1][1](spark, docs, data_dir)  # reads only what packing has stored itself

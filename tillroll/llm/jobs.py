@@ -54,7 +54,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     with Scratch(spark, "packed-pieces") as tmp:
-        return tmp.result(piece_digests(packing.pack(read_table(spark, data_dir, "documents"), tmp)))
+        return piece_digests(packing.pack(read_table(spark, data_dir, "documents"), tmp))
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:

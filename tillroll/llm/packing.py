@@ -158,11 +158,11 @@ def pack(
     one row per piece: `doc_id`, `queue`, `start` and `length` in the document,
     `doc_tokens`, `sequence_id`, `offset` in the sequence, and `ids` (unsigned
     32-bit little-endian). Repeated rows are packed as often as they occur; an
-    empty table gives an empty result. The ids are kept in `tmp` and read when
-    the result is.
+    empty table gives an empty result. The encoded documents stay in `tmp` as a
+    result table, from which the pieces are cut whenever they are read.
     """
     spark, tokenizer = docs.sparkSession, tokenizer or default_tokenizer()
-    encoded = tmp.keep(encode_documents(docs, tokenizer, end_id, max_queues), "encoded")
+    encoded = tmp.result(encode_documents(docs, tokenizer, end_id, max_queues))
     parts = encoded.groupBy("queue", "part").agg(F.sum("n_tokens").alias("tokens"))
     queues = sorted(parts.groupBy("queue").agg(F.sum("tokens")).collect())  # at most max_queues rows
     if not queues:
@@ -193,5 +193,6 @@ def pack(
                 })
 
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = parts.select("queue", "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base"))
+    # Written first, so that the join knows how small it is and moves no ids.
+    bases = tmp.result(parts.select("queue", "part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("base")))
     return encoded.join(bases, ["queue", "part"]).select("doc_id", "queue", "start", "base", "n_tokens", "ids").mapInArrow(place, PIECES)

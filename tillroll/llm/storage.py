@@ -20,7 +20,7 @@ class Scratch:
     """Tables of one run of a job.
 
     `keep` tables are removed when the `with` block ends, or earlier by `drop`;
-    the `result` table stays, because the DataFrame handed to the caller reads it.
+    `result` tables stay, because the DataFrame handed to the caller reads them.
     """
 
     def __init__(self, spark: SparkSession, job: str):
@@ -43,7 +43,7 @@ class Scratch:
         self._remove(self.paths.pop(name))
 
     def result(self, df: DataFrame) -> DataFrame:
-        return self._written(df, f"{self.root}/result")
+        return self._written(df, f"{self.root}/result-{uuid.uuid4().hex}")
 
     def _written(self, df: DataFrame, path: str) -> DataFrame:
         df.write.parquet(path)
