@@ -55,6 +55,7 @@ def test_enriched_export_round_trip(spark, tmp_path):
             ("1", "100", 'MUG "BIG", RED', 2, ts, 2.5, 1, "UK"),
             ("C2", "100", "MUG\nLINE", -1, ts, 2.5, 1, "UK"),
             ("3", "200", None, 1, ts, None, None, "UK"),
+            ("4", "300", "  ", 1, ts, 1.0, None, "UK"),
         ],
         RAW_LINE_SCHEMA,
     )
@@ -63,3 +64,10 @@ def test_enriched_export_round_trip(spark, tmp_path):
     sinks.write_csv(enriched, path)
     back = sinks.read_csv(spark, path, ENRICHED_SCHEMA)
     assert sorted(back.collect()) == sorted(enriched.collect())
+
+
+def test_very_wide_lines_are_quarantined(spark):
+    wide = [("f", 1, "," * 30_000), ("f", 2, '1,2,"' + "a," * 25_000 + '",1,2011-01-02 10:00:00,1,1,UK')]
+    parsed = csv_lines.parse_records(spark.createDataFrame(wide, "file string, line_no bigint, text string"))
+    assert [(r.line_no, r.reason) for r in csv_lines.quarantine(parsed).collect()] == [(1, "field_count")]
+    assert len(csv_lines.good_lines(parsed).first().description) == 50_000

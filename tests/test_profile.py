@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tillroll.functions.names import output_name, replace_bad_chars, title_from_snake
+from tillroll.functions.names import output_name
 from tillroll.operators import profile
 
 
@@ -53,9 +53,18 @@ def test_sample_is_exact_and_repeatable(spark):
     assert profile.sample_rows(spark.range(5), 200).count() == 5
 
 
+def test_sample_does_not_depend_on_file_splits(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    spark.range(5000).repartition(3).write.option("parquet.block.size", "4096").parquet(path)
+    samples = []
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("128m", "8k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(profile.sample_rows(spark.read.parquet(path), 50, 3, profile.file_row()).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert samples[0] == samples[1] and len(samples[0]) == 50
+
+
 def test_output_names():
-    assert title_from_snake("coastal_inland") == "Coastal Inland"
-    assert replace_bad_chars("Hello?") == "Hello_"
-    assert output_name("Hello?") == "Hello "
     assert output_name("customers") == "Customers"
-    assert output_name("a\\b") == "A\\B"
+    assert output_name("top_sellers/week*2") == "Top Sellers Week 2"

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch results across batches, stops and restarts."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 
@@ -10,7 +11,7 @@ from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.labels import resolve_descriptions
 from tillroll.operators.normalize import normalize_lines
 from tillroll.schema import RAW_LINE_SCHEMA, REVIEW_SCHEMA
-from tillroll.sources.tables import invoice_csv, invoice_lines, label_reviews
+from tillroll.sources.tables import invoice_csv, invoice_lines, label_reviews, stream_table
 from tillroll.streaming import csv_ingest, pipelines
 
 
@@ -107,3 +108,18 @@ def test_csv_folder_ingest_restart(spark, data_root, tmp_path):
 
     want = ingest_invoice_csv(invoice_csv(spark, d))
     assert_same_rows(rows_of(got.select(*want.columns).collect()), rows_of(want.collect()), "csv")
+
+
+def test_stream_reads_a_table_in_one_file_or_in_a_folder(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001/label_reviews.parquet"
+    want = sorted(label_reviews(spark, f"{data_root}/sf0.001").collect(), key=str)
+    one, many = tmp_path / "one", tmp_path / "many"
+    one.mkdir()
+    for name in ("label_reviews", "label_reviews_old"):
+        shutil.copy(source, one / f"{name}.parquet")
+    split_table(source, str(many / "label_reviews.parquet"), 3)
+    for folder in (one, many):
+        out = str(folder / "out")
+        stream = stream_table(spark, str(folder), "label_reviews", REVIEW_SCHEMA)
+        stream.writeStream.format("parquet").option("checkpointLocation", str(folder / "progress")).trigger(availableNow=True).start(out).awaitTermination()
+        assert sorted(spark.read.parquet(out).collect(), key=str) == want

@@ -5,16 +5,6 @@ from __future__ import annotations
 from tillroll.config import BAD_NAME_CHARS
 
 
-def replace_bad_chars(name: str, bad: str = BAD_NAME_CHARS) -> str:
-    """Replace characters that file systems and sheet names reject with `_`."""
-    return "".join("_" if ch in bad else ch for ch in name)
-
-
-def title_from_snake(name: str) -> str:
-    """`coastal_inland` becomes `Coastal Inland`."""
-    return name.replace("_", " ").title()
-
-
 def output_name(key: str, bad: str = BAD_NAME_CHARS) -> str:
-    """Name under which a bundle table is written: `Hello?` becomes `Hello `."""
-    return title_from_snake(replace_bad_chars(key, bad))
+    """Name under which a table is written: words start with a capital, and spaces stand for `_` and for characters in `bad`."""
+    return key.translate(dict.fromkeys(map(ord, bad + "_"), " ")).title()

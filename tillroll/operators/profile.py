@@ -37,15 +37,23 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def sample_rows(df: DataFrame, n: int = 200, seed: int = 42) -> DataFrame:
+def file_row() -> Column:
+    """Place of a row in the Parquet files that a DataFrame reads."""
+    return F.struct("_metadata.file_name", "_metadata.row_index")
+
+
+def sample_rows(df: DataFrame, n: int = 200, seed: int = 42, row_id: Column | None = None) -> DataFrame:
     """min(n, rows) rows drawn uniformly without replacement.
 
-    Each row gets an independent uniform key and the n smallest keys are
-    kept; Spark plans this as a per-partition top-n followed by a merge, so
-    no partition sends more than n rows.
+    The n rows with the smallest random keys are kept; Spark plans this as a
+    per-partition top-n followed by a merge, so no partition sends more than n
+    rows. With a `row_id` that tells all rows apart, such as `file_row()`, the key
+    depends on it and the seed alone, and the same seed gives the same rows
+    however the input is split. Without one the key depends on the partitions.
     """
     key = "__sample_key"
-    return df.withColumn(key, F.rand(seed)).orderBy(key).limit(n).drop(key)
+    drawn = F.rand(seed) if row_id is None else F.struct(F.xxhash64(F.lit(seed), row_id), row_id)
+    return df.withColumn(key, drawn).orderBy(key).limit(n).drop(key)
 
 
 def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from tillroll.functions.text import is_upper_case, strip_outer
 from tillroll.operators import labels, modelling, profile, quality, reviews, rfm, sales, similarity
 from tillroll.operators.cleaning import clean_lines as clean
 from tillroll.operators.normalize import normalize_lines
+from tillroll.session import job_dir
 from tillroll.sources import csv_lines
 from tillroll.sources.tables import invoice_csv, invoice_lines, label_reviews
 
@@ -158,7 +159,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 200, seed: int = 42) -> DataFrame:
     """n raw lines drawn uniformly without replacement."""
-    return profile.sample_rows(invoice_lines(spark, data_dir), n, seed)
+    return profile.sample_rows(invoice_lines(spark, data_dir), n, seed, profile.file_row())
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,8 +287,10 @@ def unreviewed_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- CSV exports -----------------------------------------------------------
 
 def ingest_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed invoice lines parsed from the raw export lines."""
-    return csv_lines.ingest_invoice_csv(invoice_csv(spark, data_dir))
+    """Write the export lines that parse and those that do not as two tables; return the good ones."""
+    folder = job_dir(spark, "ingest_invoice_csv", data_dir)
+    csv_lines.write_ingest(invoice_csv(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/good")
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
-    """A folder for one job's outputs under the shared folder; a new one per call when fresh."""
-    suffix = f"/{uuid.uuid4().hex}" if fresh else ""
-    return f"{shared_dir(spark)}/tillroll/{job}{suffix}"
+def job_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
+    """A folder for one job's outputs under the shared folder.
+
+    With a `data_dir` it is the same for each run of the job on that data, so a
+    rerun replaces earlier outputs; without one it is new.
+    """
+    run = uuid.uuid4().hex if data_dir is None else uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip("/")).hex
+    return f"{shared_dir(spark)}/tillroll/{job}/{run}"

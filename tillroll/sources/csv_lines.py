@@ -55,20 +55,23 @@ def parse_all(lines: DataFrame, null_tokens=CSV_NULL_TOKENS, header: str = CSV_H
 
     `good` and `reason` are null on header and blank lines.
     """
+    # Separators outside quoted fields. A line with too many is never handed to the parser, whose number of columns is limited.
+    unquoted = F.regexp_replace("line", r'(^|,)"[^"]*+(?:""[^"]*+)*+"', "$1")
+    too_wide = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","))) >= len(_FIELDS)
     split = F.from_csv(
-        F.col("line"),
+        F.when(~F.col("too_wide"), F.col("line")),
         _SPLIT_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "quote": '"', "escape": '"'},
     )
     # Each step sits behind a one-row generator: a filter on `good` cannot be
     # pushed through it, so every line is split and typed exactly once.
-    parsed = classify_lines(lines, header).select("*", F.inline(F.array(F.struct(split.alias("p")))))
+    parsed = classify_lines(lines, header).withColumn("too_wide", too_wide).select("*", F.inline(F.array(F.struct(split.alias("p")))))
     fields = {name: null_if_token(F.col(f"p.f{i}"), null_tokens) for i, name in enumerate(_FIELDS)}
     quantity, q_ok = _typed(fields["quantity"], _WHOLE, "bigint")
     ts, t_ok = _typed(fields["invoice_ts"], _TIMESTAMP, "timestamp_ntz")
     price, p_ok = _typed(fields["price"], _DECIMAL, "double")
     cust, c_ok = _typed(fields["customer_id"], _INTEGRAL, "integral")
-    count_ok = F.col("p._bad").isNull()
+    count_ok = ~F.col("too_wide") & F.col("p._bad").isNull()
     reason = (
         F.when(~count_ok, F.lit("field_count"))
         .when(~q_ok, F.lit("bad_quantity"))
@@ -129,3 +132,13 @@ def csv_file_audit(lines: DataFrame, header: str = CSV_HEADER) -> DataFrame:
         n(~F.col("good")).alias("bad"),
         n(F.col("crlf")).alias("crlf"),
     )
+
+
+def write_ingest(lines: DataFrame, folder: str) -> None:
+    """Parse export lines once and write `good` and `quarantine` tables under `folder`, replacing earlier ones."""
+    parsed = parse_records(lines).persist()
+    try:
+        good_lines(parsed).write.mode("overwrite").parquet(f"{folder}/good")
+        quarantine(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    finally:
+        parsed.unpersist()

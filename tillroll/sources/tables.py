@@ -37,12 +37,18 @@ def label_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """Read a table folder as a stream of Parquet files named `<name>.parquet` or under `<name>/`.
+    """Read a table as a stream of its Parquet files.
 
-    The file source needs a directory, so the data folder is watched and only
-    files of the named table are picked up.
+    A table that is a folder is watched for part files. The file source needs a
+    folder, so for a table in a single file the data folder is watched, and only
+    the file of exactly that name is picked up.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return conform(reader.parquet(data_dir), schema)
+    path = table_path(data_dir, name)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target)
+    if status.isDirectory():
+        return conform(reader.parquet(path), schema)
+    return conform(reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir), schema)
