@@ -182,8 +182,13 @@ def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
     """
     spark = docs.sparkSession
     known = docs.where("doc_id is not null")
-    with Scratch(spark, "near-duplicates") as tmp:
-        kept = tmp.result(near_duplicates(known, tmp, shingle_words).where("doc_id = component_id").select("doc_id").distinct())
-    rows = known.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
-    first = rows.join(kept, F.col("id") == F.col("doc_id")).groupBy("id").agg(F.first("row").alias("row"))
-    return first.select("row.*").union(docs.where("doc_id is null"))
+    with Scratch(docs.sparkSession, "near-duplicates") as tmp:
+        groups = near_duplicates(known, tmp, shingle_words).groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("component_id").alias("first"))
+        # Only documents that go or repeat, written first: the join knows its size and moves no texts when they are few.
+        changed = tmp.result(groups.where("rows > 1 or doc_id != first").select(F.col("doc_id").alias("changed_id"), (F.col("doc_id") == F.col("first")).alias("stays")))
+    single = docs.join(changed, docs["doc_id"].cast("long") == changed["changed_id"], "left_anti")
+    repeated = changed.where("stays")
+    if repeated.isEmpty():
+        return single
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row")).join(repeated, F.col("id") == F.col("changed_id"))
+    return single.union(rows.groupBy("id").agg(F.first("row").alias("row")).select("row.*"))
