@@ -168,11 +168,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int =
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
-    """The rows of `docs`, each repeated as often as the mix takes it (not at all for 0 copies)."""
+    """The rows of `docs`, each repeated as often as the mix takes it (not at all for 0 copies).
+
+    Most documents may change, so texts are always shuffled once, to their
+    number of copies; joining by hash leaves them unsorted.
+    """
     copies = mix(docs, weights, max_copies).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-    with Scratch(docs.sparkSession, "mixed-documents") as tmp:
-        # Written first, so that the join knows its size and moves no texts when few documents change.
-        changed = tmp.result(copies.where("copies != 1"))
     rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    mixed = rows.join(changed, F.col("id").eqNullSafe(F.col("doc_id")), "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    mixed = rows.join(copies.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("doc_id")))
     return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
