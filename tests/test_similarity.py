@@ -1,11 +1,13 @@
 """Token-sort scores, merge suggestions, and the pruned pair search against brute force."""
 
 import random
+from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.functions.similarity import lcs_length_py
+from tillroll.functions.similarity import lcs_lengths
 from tillroll.functions.text import strip_outer, token_sort_key
 from tillroll.operators import similarity
 from tillroll.sources.tables import invoice_lines
@@ -23,10 +25,8 @@ def lcs_dp(a, b):
 
 def test_bit_parallel_lcs_matches_dynamic_program():
     rng = random.Random(3)
-    for _ in range(2000):
-        a = "".join(rng.choice("abc d") for _ in range(rng.randint(0, 90)))
-        b = "".join(rng.choice("abc d") for _ in range(rng.randint(0, 90)))
-        assert lcs_length_py(a, b) == lcs_dp(a, b)
+    a, b = ([("".join(rng.choice("abc dé") for _ in range(rng.choice([rng.randint(0, 90), 64, 150])))) for _ in range(1000)] for _ in "ab")
+    assert lcs_lengths(a, b).tolist() == [lcs_dp(x, y) for x, y in zip(a, b)]
 
 
 def labels(spark, values):
@@ -57,9 +57,11 @@ def test_empty_keys_pair_only_with_each_other(spark):
 def test_pruned_search_equals_brute_force(spark, data_root):
     raw = invoice_lines(spark, f"{data_root}/sf0.01")
     keys = similarity.label_keys(raw.select(strip_outer("description").alias("label")))
-    pruned = {tuple(r) for r in similarity.similar_keys(keys).collect()}
-    brute = {tuple(r) for r in similarity.similar_keys_bruteforce(keys).collect()}
-    assert pruned == brute and len(brute) > 0
+    pruned = sorted(tuple(r) for r in similarity.similar_keys(keys).collect())
+    every = sorted({r.key for r in keys.collect()} - {""})
+    pairs = list(combinations(every, 2))
+    scores = [round(Fraction(200 * int(n), len(a) + len(b))) for n, (a, b) in zip(lcs_lengths(*map(list, zip(*pairs))), pairs)]
+    assert pruned == [(a, b, s) for (a, b), s in zip(pairs, scores) if s >= 70] and pruned
 
 
 def test_approximate_pairs_are_exact_and_cover_most(spark, data_root):

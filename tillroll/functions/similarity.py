@@ -6,8 +6,7 @@ score 100 and an empty key against a non-empty one scores 0.
 
 Spark has no built-in LCS, so the LCS length is a vectorised pandas UDF
 that runs the bit-parallel algorithm (one machine-word operation per
-character of the shorter key).  Everything around it, including the
-rounding, is Spark expressions.
+character of the shorter key).
 """
 
 from __future__ import annotations
@@ -25,70 +24,75 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def lcs_length_py(a: str, b: str) -> int:
-    """Length of the longest common subsequence, bit-parallel over the longer string."""
-    if len(a) < len(b):
-        a, b = b, a
-    n = len(a)
-    if n == 0 or not b:
-        return 0
-    masks: dict[str, int] = {}
-    for i, ch in enumerate(a):
-        masks[ch] = masks.get(ch, 0) | (1 << i)
-    full = (1 << n) - 1
-    v = full
-    for ch in b:
-        m = masks.get(ch)
-        if m:
-            u = v & m
-            v = ((v + u) | (v - u)) & full
-    return n - v.bit_count()
+#: Cells of the character masks that are held at once.
+MASK_CELLS = 1 << 22
+#: Characters are counted by their code modulo this number, which keeps letters, digits, `_` and space apart.
+COUNTERS = 91
 
 
 def lcs_lengths(a: list[str], b: list[str]) -> np.ndarray:
-    """LCS lengths of many pairs at once.
+    """Lengths of the longest common subsequences of many pairs at once, for strings of any length."""
+    ordered = [sorted(pair, key=len) for pair in zip(a, b)]
+    shorter, longer = [pair[0] for pair in ordered], [pair[1] for pair in ordered]
+    filled = np.array([len(x) > 0 for x in shorter], bool)
+    n_words = np.array([-(-len(x) // 64) for x in longer], np.int64)
+    out = np.zeros(len(a), np.int32)
+    for n in np.unique(n_words[filled]):
+        rows = np.flatnonzero(filled & (n_words == n))
+        step = max(1, MASK_CELLS // (64 * int(n)))
+        for at in range(0, len(rows), step):
+            part = rows[at : at + step]
+            out[part] = _bit_parallel([longer[i] for i in part], [shorter[i] for i in part], int(n))
+    return out
+
 
-    Pairs whose longer string fits in 63 bits run the bit-parallel update as
-    numpy uint64 vector operations over the whole batch (one step per
-    character position of the shorter string); longer pairs use Python
-    integers as bit vectors.
+def _places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """String and position of each character of joined strings."""
+    return np.repeat(np.arange(len(lengths)), lengths), np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _bit_parallel(a: list[str], b: list[str], n_words: int) -> np.ndarray:
+    """LCS lengths of pairs whose first string fits into `n_words` words of 64 bits, a step per character of the second."""
+    len_a, len_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
+    chars = np.frombuffer("".join(a + b).encode("utf-32-le"), np.uint32)
+    codes = np.unique(chars, return_inverse=True)[1]
+    codes_a, codes_b = np.split(codes, [len_a.sum()])
+    absent = codes.max() + 1
+    row, at = _places(len_a)
+    masks = np.zeros((n_words, len(a), absent + 1), np.uint64)
+    np.bitwise_or.at(masks, (at >> 6, row, codes_a), np.left_shift(np.uint64(1), (at & 63).astype(np.uint64)))
+    row, at = _places(len_b)
+    steps = np.full((len_b.max(), len(a)), absent)
+    steps[at, row] = codes_b
+    state, every = np.full((n_words, len(a)), np.iinfo(np.uint64).max, np.uint64), np.arange(len(a))
+    for step in steps:
+        carry = np.zeros(len(a), np.uint64)
+        for word, mask in zip(state, masks):
+            met = word & mask[every, step]
+            total = word + met
+            carried = total + carry
+            carry = ((total < met) | (carried < carry)).astype(np.uint64)
+            word[:] = carried | (word - met)
+    return 64 * n_words - np.bitwise_count(state).sum(0, dtype=np.int64)
+
+
+def _char_counts(keys: list[str]) -> np.ndarray:
+    return np.array([np.bincount(np.frombuffer(k.encode("utf-32-le"), np.uint32) % COUNTERS, minlength=COUNTERS) for k in keys], np.int32)
+
+
+def similar_in_blocks(a: list[str], b: list[str], threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of non-empty keys from two blocks that score at least `threshold`: index in `a`, index in `b`, score.
+
+    The characters that two keys share bound their LCS, so only pairs that can reach the threshold are compared.
     """
-    n = len(a)
-    out = np.zeros(n, dtype=np.int32)
-    longer = [x if len(x) >= len(y) else y for x, y in zip(a, b)]
-    shorter = [y if len(x) >= len(y) else x for x, y in zip(a, b)]
-    la = np.fromiter((len(x) for x in longer), dtype=np.int64, count=n)
-    lb = np.fromiter((len(y) for y in shorter), dtype=np.int64, count=n)
-    small = np.flatnonzero((la <= 63) & (lb > 0))
-    for i in np.flatnonzero(~((la <= 63) & (lb > 0))):
-        out[i] = lcs_length_py(longer[i], shorter[i])
-    if small.size == 0:
-        return out
-    m = small.size
-    la_s, lb_s = la[small], lb[small]
-    a_cat = np.frombuffer("".join(longer[i] for i in small).encode("utf-32-le"), dtype=np.uint32)
-    b_cat = np.frombuffer("".join(shorter[i] for i in small).encode("utf-32-le"), dtype=np.uint32)
-    _, codes = np.unique(np.concatenate([a_cat, b_cat]), return_inverse=True)
-    a_codes, b_codes = codes[: a_cat.size], codes[a_cat.size :]
-    width = int(codes.max()) + 2  # the last column stays zero and pads short rows
-    masks = np.zeros((m, width), dtype=np.uint64)
-    rows = np.repeat(np.arange(m), la_s)
-    starts = np.repeat(np.cumsum(la_s) - la_s, la_s)
-    pos = (np.arange(a_cat.size) - starts).astype(np.uint64)
-    np.bitwise_or.at(masks, (rows, a_codes), np.left_shift(np.uint64(1), pos))
-    max_b = int(lb_s.max())
-    padded = np.full((m, max_b), width - 1, dtype=np.int64)
-    b_rows = np.repeat(np.arange(m), lb_s)
-    b_pos = np.arange(b_cat.size) - np.repeat(np.cumsum(lb_s) - lb_s, lb_s)
-    padded[b_rows, b_pos] = b_codes
-    full = np.left_shift(np.uint64(1), la_s.astype(np.uint64)) - np.uint64(1)
-    v = full.copy()
-    idx = np.arange(m)
-    for j in range(max_b):
-        u = v & masks[idx, padded[:, j]]
-        v = ((v + u) | (v - u)) & full
-    out[small] = (la_s - np.bitwise_count(v)).astype(np.int32)
-    return out
+    len_a, len_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
+    counts_b = _char_counts(b)
+    able = [np.flatnonzero(200 * np.minimum(own, counts_b).sum(1) >= (threshold - 0.5) * (n + len_b)) for own, n in zip(_char_counts(a), len_a)]
+    i, j = np.repeat(np.arange(len(a)), [len(x) for x in able]), np.concatenate(able)
+    lcs = lcs_lengths([a[x] for x in i], [b[x] for x in j])
+    score = np.rint(200 * lcs / (len_a[i] + len_b[j])).astype(np.int32)
+    good = score >= threshold
+    return i[good], j[good], score[good]
 
 
 def _lcs_batch(a: pd.Series, b: pd.Series) -> pd.Series:

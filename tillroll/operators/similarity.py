@@ -5,33 +5,33 @@ same token-sorted key always score 100 with each other, so they are paired
 by an equi-join on the key, and only distinct keys go through the costly
 comparison.
 
-Exact candidate generation (no pair that can reach the threshold is lost):
-
-1. Length filter: a score of T needs shorter/longer >= (T-0.5)/(200-(T-0.5)).
-2. Prefix filter: LCS <= overlap of the two keys' character multisets, so a
-   pair reaching T shares at least `need` characters.  Ordering every key's
-   characters (with their occurrence number) by global rarity, two keys
-   sharing `need` characters share one among the first `n - need + 1` of
-   each; keys are joined on those prefix characters only.
-3. Count filter: the overlap of per-key character counts bounds the LCS.
-4. The exact LCS (pandas UDF) scores the survivors.
-
-The approximate variant replaces step 2 with banded MinHash signatures of
-the character multisets and keeps the exact scoring, so it never returns a
-wrong pair or score.
+The exact search compares blocks of keys in vectorised batches: the characters
+that two keys share bound their longest common subsequence (LCS), which is
+computed only for pairs that can still reach the threshold.
+
+The approximate search takes candidates from banded MinHash signatures of the
+character multisets and scores them exactly, so it never returns a wrong pair
+or score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import SIMILARITY_THRESHOLD, SUGGESTION_LIMIT
-from tillroll.functions.similarity import lcs_length, min_length_ratio, ratio_score
+from tillroll.functions.similarity import lcs_length, min_length_ratio, ratio_score, similar_in_blocks
 from tillroll.functions.text import token_sort_key
 from tillroll.session import shared_dir
 
+#: Keys that are compared with another such block at once.
+BLOCK_KEYS = 256
+#: Tasks over which the comparisons of blocks are spread at most.
+MAX_TASKS = 10_000
+
 # Characters counted one by one for the count filter; others share one bucket.
 _COUNTED = "abcdefghijklmnopqrstuvwxyz0123456789_ "
 
@@ -108,62 +108,30 @@ def _count_bound(ca: Column, cb: Column, oa: Column, ob: Column) -> Column:
 def similar_keys(keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD) -> DataFrame:
     """Exact pairs of distinct non-empty keys (key_a < key_b) scoring at least the threshold.
 
-    A candidate pair is produced only at the rarest prefix character the two
-    keys share, so each pair appears once and no de-duplication shuffle is
-    needed; the length and count bounds are checked in the same step.
+    Keys are spread over blocks of about BLOCK_KEYS, and each task compares
+    whole blocks with each other, so only pairs that pass leave it.
     """
-    table = _key_table(keys)
-    ratio = min_length_ratio(threshold)
-    tokens = table.select("key", "len", F.posexplode("chars").alias("pos", "ch")).withColumn(
-        "occ", F.row_number().over(Window.partitionBy("key", "ch").orderBy("pos"))
-    )
-    # Global rarity order of (character, occurrence): its table is bounded by
-    # the alphabet times the longest key, not by the number of labels.
-    freq = tokens.groupBy("ch", "occ").agg(F.count(F.lit(1)).alias("df"))
-    order = freq.withColumn("rank", F.row_number().over(Window.orderBy("df", "ch", "occ")))
-    shortest_partner = F.ceil(F.col("len") * F.lit(ratio))
-    min_need = _need(F.col("len"), shortest_partner, threshold)
-    prefix = (
-        tokens.join(F.broadcast(order.select("ch", "occ", "rank")), ["ch", "occ"])
-        .withColumn("r", F.row_number().over(Window.partitionBy("key").orderBy("rank")))
-        .where(F.col("r") <= F.col("len") - min_need + 1)
-        .select("key", "rank")
-    )
-    per_key = prefix.groupBy("key").agg(F.array_sort(F.collect_list("rank")).alias("ranks")).join(table, "key")
-    side = per_key.select("key", "len", "counts", "other", "ranks")
-    pa = prefix.join(side, "key").select(
-        "rank", *[F.col(c).alias(f"{c}_a") for c in ("key", "len", "counts", "other", "ranks")]
-    )
-    pb = prefix.join(side, "key").select(
-        "rank", *[F.col(c).alias(f"{c}_b") for c in ("key", "len", "counts", "other", "ranks")]
-    )
-    need = _need(F.col("len_a"), F.col("len_b"), threshold)
-    cands = (
-        pa.join(pb, "rank")
-        .where(
-            (F.col("key_a") < F.col("key_b"))
-            & (F.least("len_a", "len_b") >= F.greatest("len_a", "len_b") * F.lit(ratio))
-            & (F.array_min(F.array_intersect("ranks_a", "ranks_b")) == F.col("rank"))
-            & (_count_bound(F.col("counts_a"), F.col("counts_b"), F.col("other_a"), F.col("other_b")) >= need)
-        )
-        .select("key_a", "key_b", "len_a", "len_b")
-    )
-    scored = _spread(cands).withColumn("lcs", lcs_length(F.col("key_a"), F.col("key_b"))).withColumn(
-        "score", ratio_score(F.col("lcs"), F.col("len_a"), F.col("len_b"))
+    spark = keys.sparkSession
+    shared_dir(spark)
+    distinct = keys.select("key").distinct().where(F.length("key") > 0)
+    n_blocks = distinct.count() // BLOCK_KEYS + 1
+    blocks = distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(n_blocks)).alias("block")).agg(F.collect_list("key").alias("keys")).checkpoint()
+    meetings = spark.range(n_blocks).select(F.col("id").alias("i"), F.explode(F.sequence("id", F.lit(n_blocks - 1))).alias("j"))
+    met = (
+        meetings.join(blocks.select(F.col("block").alias("i"), F.col("keys").alias("a")), "i")
+        .join(blocks.select(F.col("block").alias("j"), F.col("keys").alias("b")), "j")
+        .repartition(min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS))
     )
-    return scored.where(F.col("score") >= threshold).select("key_a", "key_b", "score")
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, a, b in zip(*[batch[name] for name in ("i", "j", "a", "b")]):
+                a, b = a.as_py(), b.as_py()
+                rows = [(*sorted((a[x], b[y])), s) for x, y, s in zip(*similar_in_blocks(a, b, threshold)) if i != j or a[x] < b[y]]
+                key_a, key_b, score = zip(*rows) if rows else ((), (), ())
+                yield pa.record_batch({"key_a": pa.array(key_a, pa.string()), "key_b": pa.array(key_b, pa.string()), "score": pa.array(score, pa.int32())})
 
-def similar_keys_bruteforce(keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD) -> DataFrame:
-    """All pairs of distinct non-empty keys scored without pruning (for testing the pruned join)."""
-    table = _key_table(keys)
-    a = table.select(F.col("key").alias("key_a"))
-    b = table.select(F.col("key").alias("key_b"))
-    cands = _spread(a.join(b, F.col("key_a") < F.col("key_b")))
-    scored = cands.withColumn("lcs", lcs_length(F.col("key_a"), F.col("key_b"))).withColumn(
-        "score", ratio_score(F.col("lcs"), F.length("key_a"), F.length("key_b"))
-    )
-    return scored.where(F.col("score") >= threshold).select("key_a", "key_b", "score")
+    return met.mapInArrow(compare, "key_a string, key_b string, score int")
 
 
 def approx_similar_keys(
@@ -244,9 +212,10 @@ def suggestion_pairs(
     """
     keyed = label_keys(labels)
     pairs = label_pairs(keyed, similar_keys(keyed, threshold))
+    both_ways = (("label_a", "label_b"), ("label_b", "label_a"))
     directed = (
-        pairs.select(F.col("label_a").alias("a"), F.col("label_b").alias("b"), "score")
-        .unionByName(pairs.select(F.col("label_b").alias("a"), F.col("label_a").alias("b"), "score"))
+        pairs.select("score", F.explode(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in both_ways])).alias("pair"))
+        .select("pair.a", "pair.b", "score")
         .unionByName(keyed.select(F.col("label").alias("a"), F.col("label").alias("b"), F.lit(100).alias("score")))
     )
     w = Window.partitionBy("a").orderBy(F.col("score").desc(), F.col("b").asc())
