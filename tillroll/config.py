@@ -138,3 +138,9 @@ class ScoringRules:
 
 DEFAULT_CLEANING = CleaningRules()
 DEFAULT_SCORING = ScoringRules()
+
+#: Words that may follow the noun of a product title: colours, and words for sets and assortments.
+TITLE_QUALIFIERS = (
+    "black blue bronze brown charcoal copper coral cream gold green grey ivory lavender lilac mint mustard navy ochre "
+    "orange peach pink plum purple red rust sage silver slate teal turquoise white yellow assorted set pack"
+)

@@ -63,16 +63,11 @@ def out_of_range(metrics: DataFrame, rules: ScoringRules = DEFAULT_SCORING) -> D
         ("frequency", "purchase_days", rules.frequency),
         ("monetary", "total_spent", rules.monetary),
     ]
-    parts = [
-        metrics.where(~in_bins(F.col(col), bins)).select(
-            "customer_id", F.lit(name).alias("metric"), F.col(col).cast("double").alias("value")
-        )
+    found = [
+        F.when(~in_bins(F.col(col), bins), F.struct(F.lit(name).alias("metric"), F.col(col).cast("double").alias("value")))
         for name, col, bins in checks
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return metrics.select("customer_id", F.explode(F.array_compact(F.array(*found))).alias("found")).select("customer_id", "found.*")
 
 
 def score_customers(metrics: DataFrame, rules: ScoringRules = DEFAULT_SCORING, out_of_range_mode: str = "error") -> DataFrame:

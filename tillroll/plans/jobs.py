@@ -312,5 +312,5 @@ def customer_factor_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product categories from TF-IDF k-means over cleaned descriptions."""
+    """Product categories by the noun that each cleaned description names."""
     return modelling.product_tagging(quality.product_catalog(clean(invoice_lines(spark, data_dir))))
