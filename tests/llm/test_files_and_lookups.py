@@ -74,3 +74,13 @@ def test_license_texts_match_in_any_spelling(spark):
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, license_id string")
     found = {r.doc_id: (r.license_id, r.notices) for r in licenses.scan_licenses(docs, known).collect()}
     assert found == {0: ("Made-up-1", []), 1: (None, ["MIT"]), 2: (None, []), 3: (None, []), 4: (None, [])}
+
+
+def test_long_licenses_are_known_as_whole_texts(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"]
+    texts = licenses.known_texts()
+    # Without the advice on how to apply the license, as many copies have it.
+    short = {name: texts[name].split("END OF TERMS AND CONDITIONS")[0] for name in names}
+    docs = spark.createDataFrame([(i, form[name].upper()) for i, (form, name) in enumerate((f, n) for f in (texts, short) for n in names)], "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(found))] == names * 2

@@ -52,6 +52,9 @@ NOTICES = {
     "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"),
 }
 
+#: The line after which some licenses say how to apply them.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 #: Every known text holds one of these, so a text with none of them needs no digest.
 MARKERS = r"(?i)licen[cs]e|software|permission"
 
@@ -70,15 +73,27 @@ def _digest(plain: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(plain, r"\s+", " ")), 256)
 
 
+def known_texts() -> dict[str, str]:
+    """Whole license texts by license."""
+    folder = resources.files("tillroll.llm").joinpath("license_texts")
+    return {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+
+
+def _forms(text: str) -> set[str]:
+    """Forms in which a license text is passed on: whole, or without the advice that follows its terms."""
+    terms, end, _ = text.partition(END_OF_TERMS)
+    return {text, terms, terms + end}
+
+
 def known_digests(spark: SparkSession, texts: dict[str, str] | None = None, notices: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Rows (known_digest, license_id) of whole license texts and one-line notices."""
-    if texts is None:
-        folder = resources.files("tillroll.llm").joinpath("license_texts")
-        texts = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+    texts = known_texts() if texts is None else texts
     notices = NOTICES if notices is None else notices
-    rows = [*texts.items(), *((name, line) for name, lines in notices.items() for line in lines)]
+    rows = [*((name, form) for name, text in texts.items() for form in _forms(text)), *((name, line) for name, lines in notices.items() for line in lines)]
     known = small_table(spark, ("license_id", "text"), rows)
-    return known.select(_digest(canonical(F.col("text"))).alias("known_digest"), "license_id").distinct()
+    digests = known.select("license_id", _digest(canonical(F.col("text"))).alias("known_digest")).distinct()
+    # Digested once, so that plans hold the digests and not the texts.
+    return small_table(spark, ("license_id", "known_digest"), digests.collect())
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
