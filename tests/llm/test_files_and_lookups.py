@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import io
+import re
+import textwrap
 import zipfile
 import zlib
 
@@ -84,3 +86,43 @@ def test_long_licenses_are_known_as_whole_texts(spark):
     docs = spark.createDataFrame([(i, form[name].upper()) for i, (form, name) in enumerate((f, n) for f in (texts, short) for n in names)], "doc_id long, text string")
     found = {r.doc_id: r.license_id for r in licenses.scan_licenses(docs).collect()}
     assert [found[i] for i in range(len(found))] == names * 2
+
+
+def test_common_copies_of_a_license_match(spark):
+    """The copyright holders are made up for this test."""
+    texts = licenses.known_texts()
+    mit, bsd, apache = (texts[name].partition(first) for name, first in (("MIT", "Permission is"), ("BSD-3-Clause", "Redistribution and"), ("Apache-2.0", "TERMS AND")))
+    mit, bsd, apache = ("".join(parts[1:]) for parts in (mit, bsd, apache))
+    copies = [
+        ("MIT", mit),
+        ("MIT", "The MIT License (MIT)\n\nCopyright © 2001 Jane Doe\n\n" + mit),
+        ("MIT", "Copyright Jane Doe\n\n" + mit),
+        ("BSD-3-Clause", "Copyright (c) 2001, Jane Doe\nAll rights reserved.\n\n" + bsd),
+        ("BSD-3-Clause", "© 2001 Jane Doe\n\n" + re.sub(r"(?m)^\d\.", "*", bsd)),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2001 Jane Doe")),
+        ("GPL-2.0", re.sub(r"51 Franklin Street, Fifth Floor,(\s+)Boston, MA\s+02110-1301,?\s+USA", r"59 Temple Place, Suite 330,\1Boston, MA 02111-1307 USA", texts["GPL-2.0"])),
+    ]
+    # Any length of line, except for the lines of copyright holders.
+    for name, text in texts.items():
+        blocks = re.split(r"\n\s*\n", text.partition(licenses.END_OF_TERMS)[0])
+        for width in (50, 72, 100):
+            copies.append((name, "\n\n".join(b if re.search(r"(?i)copyright \(c\)|version \d", b) else textwrap.fill(b, width) for b in blocks)))
+    docs = spark.createDataFrame(list(enumerate(text for _, text in copies)), "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in licenses.scan_licenses(docs).collect()}
+    assert [(i, name, found[i]) for i, (name, _) in enumerate(copies) if found[i] != name] == []
+    digests = [r.known_digest for r in licenses.known_digests(spark).collect()]
+    assert len(digests) == len(set(digests)) and hashlib.sha256().hexdigest() not in digests
+
+
+def test_standard_headers_are_notices(spark):
+    headers = {
+        "Apache-2.0": '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.',
+        "LGPL-2.1": " * This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n"
+        " * version 2.1 of the License, or (at your option) any later version.\n *\n * More.",
+        "GPL-3.0": "Prose.\n\nThis program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n\nMore.",
+        "LicenseRef-All-Rights-Reserved": "Prose.\nAll rights reserved.\nMore.",
+    }
+    docs = spark.createDataFrame(list(enumerate("/*\n * Prose.\n *\n" + text for text in headers.values())), "doc_id long, text string")
+    found = {r.doc_id: (r.license_id, r.notices) for r in licenses.scan_licenses(docs).collect()}
+    assert found == {i: (None, [name]) for i, name in enumerate(headers)}
