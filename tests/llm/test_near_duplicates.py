@@ -83,3 +83,22 @@ def test_vector_links_equal_those_of_all_pairs(spark, scratch, shard_vectors):
 def test_no_vectors(spark, scratch):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_vectors.near_vectors(empty, scratch).count() == 0
+
+
+@pytest.mark.parametrize("crowd", [0, 500])
+@pytest.mark.parametrize("own", [True, False])
+def test_beam_widens_until_it_finds_vectors_outside_large_groups(monkeypatch, crowd, own):
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([rng.normal(size=(300, 32)), rng.normal(size=32) + rng.normal(0, 0.01, (crowd, 32))])
+    vectors = rng.permutation(vectors / np.linalg.norm(vectors, axis=1)[:, None])
+    shard = near_vectors.Shard(np.arange(len(vectors)), np.ones(len(vectors), int), vectors)
+    lonely = (vectors @ vectors.T >= 0.98).sum(1) == 1
+    search = shard.graph.search
+
+    def search_that_needs_a_wide_beam(queries, width, own=None):
+        ids, near = search(queries, width, own)
+        return ids, np.where(lonely[ids] & (width < 64), -2, near)
+
+    monkeypatch.setattr(shard.graph, "search", search_that_needs_a_wide_beam)
+    queries = vectors if own else rng.permutation(vectors[~lonely]) if crowd else -vectors
+    assert near_vectors._beam_width(shard, queries, own, 0.98) == 64

@@ -29,7 +29,7 @@ MIN_COSINE = 0.98
 SHARD_VECTORS = 20_000
 #: First beam width; doubled until the audit passes.
 BEAM = 16
-#: Vectors that an audit looks up by brute force, and the share of their links that the graph must find.
+#: Vectors that an audit looks up, and the share of a vector's links that the graph must find on average.
 AUDITED, MIN_RECALL = 200, 0.99
 #: Room for rounding errors of single precision when the graph proposes vectors.
 SLACK = 1e-5
@@ -85,15 +85,43 @@ def _neighbours(shard: Shard, queries: np.ndarray, own: np.ndarray | None, width
         yield i, nodes[shard.units[nodes] @ queries[i] >= least]
 
 
+def _probes(shard: Shard, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of few links in `shard`, and for each a made-up vector that is just near enough to link with it."""
+    rng = np.random.default_rng(len(shard.ids))
+    order, some = rng.permutation(len(shard.ids)), np.zeros(0, np.int64)
+    for at in range(0, len(order), AUDITED):
+        nodes = order[at : at + AUDITED]
+        few = (shard.units[nodes] @ shard.units.T >= least).sum(1) < BEAM
+        some = np.append(some, nodes[few])[:AUDITED]
+        if len(some) == AUDITED:
+            break
+    units = shard.units[some]
+    aside = rng.normal(size=units.shape)
+    aside -= (aside * units).sum(1, keepdims=True) * units
+    aside /= np.maximum(np.sqrt((aside**2).sum(1, keepdims=True)), 1e-9)
+    cosine = min(1.0, least + SLACK)
+    return some, cosine * units + np.sqrt(1 - cosine**2) * aside
+
+
 def _beam_width(shard: Shard, queries: np.ndarray, own: bool, least: float) -> int:
-    """The smallest beam that finds MIN_RECALL of the audited queries' links; the whole shard always does."""
+    """The smallest beam that finds MIN_RECALL of an audited vector's links on average; the whole shard always does.
+
+    Links are rare in many shards, and most can lie in one large group. So
+    vectors outside such groups are also looked up from made-up near copies.
+    """
+    if len(shard.ids) <= BEAM:
+        return BEAM
     some = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    true = int((queries[some] @ shard.units.T >= least).sum())
-    alone = len(some) if own else 0
+    true = (queries[some] @ shard.units.T >= least).sum(1) - own
+    nodes, probes = _probes(shard, least)
     width = BEAM
     while width < len(shard.ids):
-        found = [len(nodes) - own for _, nodes in _neighbours(shard, queries[some], some if own else None, width, least)]
-        if sum(found) >= MIN_RECALL * (true - alone):
+        found = np.zeros(len(some))
+        for i, near in _neighbours(shard, queries[some], some if own else None, width, least):
+            found[i] = len(near) - own
+        met = sum(nodes[i] in near for i, near in _neighbours(shard, probes, None, width, least))
+        linked = true > 0
+        if (found[linked] / true[linked]).sum() >= MIN_RECALL * linked.sum() and met >= MIN_RECALL * len(nodes):
             break
         width *= 2
     return width
