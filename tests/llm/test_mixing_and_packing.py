@@ -61,3 +61,17 @@ def test_every_window_has_the_target_shares():
     sent = np.stack([schedule.sent(np.arange(41), np.full(41, q)) for q in range(3)], 1)
     per_window = np.diff(sent, axis=0)
     assert (abs(per_window - np.array([250, 500, 250])) <= 10).all()
+
+
+def test_large_sources_keep_their_shares_among_many_small_ones(spark, scratch):
+    docs = sources(spark, {"a": [200] * 40, "b": [200] * 40, **{f"small {i}": [3] for i in range(20)}, None: [3]})
+    names = [r.source for r in docs.select("source").distinct().collect()]
+    for weights, share in ((None, 0.5), ({n: {"a": 3.0, "b": 1.0}.get(n, 0.001) for n in names}, 0.75)):
+        pieces = packing.pack(docs.coalesce(1), scratch, weights=weights, window=500, quantum=10, max_queues=4).collect()
+        queues = {p.queue for p in pieces}
+        assert {"=a", "=b"} < queues and len(queues) <= 4
+        held = defaultdict(Counter)
+        for p in pieces:
+            held[p.sequence_id][p.queue] += p.length
+        for i in range(10):
+            assert abs(held[i]["=a"] / 500 - share) < 0.05

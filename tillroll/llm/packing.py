@@ -25,7 +25,7 @@ from tillroll.llm.tokens import default_tokenizer, text_encoder
 WINDOW = 2048
 #: Tokens a queue sends at least, so that scarce sources are not cut into single tokens.
 QUANTUM = 64
-#: Sources with a queue of their own; if there are more, sources are spread over this many shared queues.
+#: Queues at most. If there are more sources, the smallest share a tenth of the queues.
 MAX_QUEUES = 1000
 #: Cells of the rounds x queues tables that a task holds at once.
 CELLS = 2_000_000
@@ -95,15 +95,22 @@ class Schedule:
         return before.sum(1)[row] + earlier + begin - before[row, queue]
 
 
+def _source_name(docs: DataFrame) -> Column:
+    return F.coalesce(F.concat(F.lit("="), docs["source"].cast("string")), F.lit("null"))
+
+
 def queue_names(docs: DataFrame, max_queues: int = MAX_QUEUES) -> Column:
-    """Queue of each document: its source, or a shared queue if there are more than `max_queues` sources."""
-    source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null"))
-    if docs.select("source").distinct().count() > max_queues:
-        return F.concat(F.lit("#"), F.pmod(F.xxhash64(source), F.lit(max_queues)))
-    return source
+    """Queue of each document: its source, or a shared queue for the smallest of more than `max_queues` sources."""
+    source = _source_name(docs)
+    if docs.select("source").distinct().count() <= max_queues:
+        return source
+    shared = max(1, max_queues // 10)
+    sizes = docs.groupBy(source.alias("name")).agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("size"))
+    largest = [r.name for r in sizes.orderBy(F.desc("size"), "name").limit(max_queues - shared).collect()]
+    return F.when(source.isin(largest), source).otherwise(F.concat(F.lit("#"), F.pmod(F.xxhash64(source), F.lit(shared))))
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, max_queues: int = MAX_QUEUES) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, queue: Column) -> DataFrame:
     """Ids of every document and where its task has it in the document's queue."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +128,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, max_queues: i
                     filled[queue] = starts[-1] + size
                 yield pa.record_batch({"doc_id": rows["doc_id"], "queue": rows["queue"], "part": pa.array([part] * len(ids), pa.int32()), "start": starts, "n_tokens": sizes, "ids": ids})
 
-    return docs.select(F.col("doc_id").cast("long"), queue_names(docs, max_queues).alias("queue"), "text").mapInArrow(encode, ENCODED)
+    return docs.select(F.col("doc_id").cast("long"), queue.alias("queue"), "text").mapInArrow(encode, ENCODED)
 
 
 def _cut(queue: np.ndarray, start: np.ndarray, size: np.ndarray, schedule: Schedule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,7 +161,9 @@ def pack(
     `docs` needs `doc_id`, `text` and `source`; other columns are ignored.
     Every document becomes its ids and `end_id`, so null and empty texts are
     one token. `weights` are target shares by source (null is a source); by
-    default each source has its share of the corpus in every window. Returns
+    default each source has its share of the corpus in every window. If there
+    are more than `max_queues` sources, the smallest share queues, which have
+    the sum of their sources' shares. Returns
     one row per piece: `doc_id`, `queue`, `start` and `length` in the document,
     `doc_tokens`, `sequence_id`, `offset` in the sequence, and `ids` (unsigned
     32-bit little-endian). Repeated rows are packed as often as they occur; an
@@ -162,7 +171,8 @@ def pack(
     result table, from which the pieces are cut whenever they are read.
     """
     spark, tokenizer = docs.sparkSession, tokenizer or default_tokenizer()
-    encoded = tmp.result(encode_documents(docs, tokenizer, end_id, max_queues))
+    queue = queue_names(docs, max_queues)
+    encoded = tmp.result(encode_documents(docs, tokenizer, end_id, queue))
     parts = encoded.groupBy("queue", "part").agg(F.sum("n_tokens").alias("tokens"))
     queues = sorted(parts.groupBy("queue").agg(F.sum("tokens")).collect())  # at most max_queues rows
     if not queues:
@@ -170,7 +180,10 @@ def pack(
     shares = None
     if weights is not None:
         named = {"null" if k is None else f"={k}": v for k, v in weights.items()}
-        shares = np.array([named[name] for name, _ in queues])
+        summed = dict.fromkeys((name for name, _ in queues), 0.0)
+        for source, name in docs.select(_source_name(docs), queue).distinct().collect():  # as many rows as weights
+            summed[name] += named[source]
+        shares = np.array(list(summed.values()))
     schedule = Schedule(np.array([n for _, n in queues]), shares, window, quantum)
     numbers = {name: i for i, (name, _) in enumerate(queues)}
     dtype = text_encoder(tokenizer).dtype
