@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import licenses, line_model, mixing, near_vectors, packing, quality_model, simhash, token_files, url_filter, warc
+from tillroll.llm import class_model, licenses, line_model, mixing, near_vectors, packing, quality_model, simhash, token_files, url_filter, warc
 from tillroll.llm.storage import Scratch
 from tillroll.sources.tables import read_table
 
@@ -21,9 +21,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         return tmp.result(records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")))
 
 
-def held_out() -> Column:
-    """Whether a document is kept apart for measuring models: a fixed fifth of them."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def held_out(one_in: int = 5) -> Column:
+    """Whether a document is kept apart for measuring models: always the same ones, by default a fifth."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in == 0
 
 
 def trained_quality_model(spark: SparkSession, data_dir: str) -> quality_model.FactorisationMachine:
@@ -89,3 +89,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, length and checksum of each document's ids in token files."""
     return token_files.token_positions(read_table(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a class-based language model fitted on nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    with Scratch(spark, "text-probabilities") as tmp:
+        scored = class_model.score_texts(docs, class_model.train(docs.where(~held_out(10)), tmp), tmp)
+        return tmp.result(scored.select("doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
