@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CLEANING, CleaningRules
-from tillroll.operators.labels import label_repair_violations, override_label, resolve_descriptions
+from tillroll.operators.labels import label_repair_violations, override_label, repair_labels, resolve_descriptions
 from tillroll.operators.normalize import normalize_lines
 from tillroll.schema import CLEAN_LINE_COLUMNS
 
@@ -56,10 +56,10 @@ def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, strict:
     (one small aggregation over the label dictionary, run eagerly).
     """
     norm = normalize_lines(raw, rules)
+    repair = repair_labels(norm, rules)
     if strict:
-        problems = label_repair_violations(norm, rules).limit(20).collect()
-        if problems:
-            listed = ", ".join(f"{r.check_name}:{r.stock_code}" for r in problems)
-            raise AmbiguousRepair(f"ambiguous description repair: {listed}")
-    resolved = resolve_descriptions(norm, rules)
-    return apply_resolution(norm, resolved, rules)
+        problems = label_repair_violations(norm, rules, repair)
+        if count := problems.count():
+            listed = ", ".join(f"{r.check_name}:{r.stock_code}" for r in problems.limit(20).collect())
+            raise AmbiguousRepair(f"ambiguous description repair of {count} codes, among them {listed}")
+    return apply_resolution(norm, resolve_descriptions(norm, rules, repair), rules)

@@ -69,12 +69,18 @@ def code_summary(weights: DataFrame, label: str = "description", rules: Cleaning
     )
 
 
+def top_labels(weights: DataFrame, summary: DataFrame, label: str = "description", rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+    """Labels that share the top weight of a code of two or more labels and may win it."""
+    conflicting = summary.where(F.col("n_labels") >= 2).drop("n_labels")
+    return weights.join(conflicting, "stock_code").where(
+        (F.col("weight") == F.col("top_weight")) & ~excluded_winner(F.col("stock_code"), F.col(label), rules)
+    )
+
+
 def tied_winners(weights: DataFrame, summary: DataFrame, label: str = "description", rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
     """Codes of two or more labels whose top weight is shared by two or more kept labels."""
-    lab = F.col(label)
     return (
-        weights.join(summary.where(F.col("n_labels") >= 2), "stock_code")
-        .where((F.col("weight") == F.col("top_weight")) & ~excluded_winner(F.col("stock_code"), lab, rules))
+        top_labels(weights, summary, label, rules)
         .groupBy("stock_code")
         .agg(F.count(F.lit(1)).cast("int").alias("n_labels"))
         .where(F.col("n_labels") >= 2)
@@ -170,9 +176,9 @@ def resolve_descriptions(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANI
     )
 
 
-def label_dictionary(lines: DataFrame) -> DataFrame:
+def label_dictionary(lines: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """Labels of every code that carries two or more descriptions, with weights."""
-    weights = label_weights(lines)
+    weights = weights or label_weights(lines)
     counts = weights.groupBy("stock_code").agg(F.count(F.lit(1)).cast("int").alias("n_labels")).where(F.col("n_labels") >= 2)
     return weights.join(counts, "stock_code").select(
         "stock_code", "description", F.col("weight").alias("net_quantity"), "lines", "n_labels"
@@ -201,9 +207,9 @@ def canonical_labels(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING)
     )
 
 
-def label_repair_violations(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+def label_repair_violations(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, repair: Repair | None = None) -> DataFrame:
     """Codes where the repair is ambiguous: tied winners or several placeholders."""
-    rep = repair_labels(lines, rules)
+    rep = repair or repair_labels(lines, rules)
     first_ties = tied_winners(rep.weights, rep.first, rules=rules).select(
         F.lit("first_pass_tie").alias("check_name"), "stock_code", "n_labels"
     )

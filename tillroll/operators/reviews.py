@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip_outer
+from tillroll.operators.normalize import exact_sum, line_value, normalized_description
+from tillroll.operators.ranking import numbered
 from tillroll.session import shared_dir
 
 
@@ -149,8 +151,12 @@ def label_merge_targets(reviews: DataFrame) -> DataFrame:
 
 
 def apply_label_merges(raw: DataFrame, targets: DataFrame) -> DataFrame:
-    """Raw lines with descriptions replaced by the final label of accepted merges."""
-    t = targets.select(F.col("label").alias("__label"), F.col("final_label").alias("__final"))
+    """Raw lines with descriptions replaced by the final label of accepted merges.
+
+    The targets are checkpointed. Joined as they come, they would be spread by
+    label already, and Spark could not split a label that is on very many lines.
+    """
+    t = targets.select(F.col("label").alias("__label"), F.col("final_label").alias("__final")).checkpoint()
     lines = raw.withColumn("__stripped", strip_outer("description"))
     joined = lines.join(t, lines["__stripped"] == t["__label"], "left")
     return joined.select(
@@ -164,3 +170,25 @@ def apply_label_merges(raw: DataFrame, targets: DataFrame) -> DataFrame:
         "country",
         F.col("__final").isNotNull().alias("merged"),
     )
+
+
+def merge_impact(raw: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per merge that changes a label: lines and revenue it moves, and lines that carry the final label already."""
+    carried = raw.groupBy(strip_outer("description").alias("carried")).agg(F.count("*").alias("lines"), exact_sum(line_value()).alias("revenue"))
+    merges = targets.where(F.col("final_label") != F.col("label")).select("label", "final_label")
+    final = carried.select(F.col("carried").alias("final_label"), F.col("lines").alias("final_label_lines"))
+    return (
+        merges.join(carried, F.col("label") == F.col("carried"), "left")
+        .join(final, "final_label", "left")
+        .select("label", "final_label", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("lines", "revenue", "final_label_lines")])
+    )
+
+
+def merge_review_sheet(suggestions: DataFrame, raw: DataFrame) -> DataFrame:
+    """Open suggestions (description, match, score) in the order in which they are worth reviewing.
+
+    The most similar ones come first, then those whose description is on the most lines.
+    """
+    carried = raw.groupBy(normalized_description("description").alias("description")).agg(F.count("*").alias("lines"))
+    sized = suggestions.join(carried, "description", "left").select("description", "match", "score", F.coalesce("lines", F.lit(0)).alias("lines"))
+    return numbered(sized, F.desc("score"), F.desc("lines"), F.asc("description"), F.asc("match"))

@@ -7,6 +7,8 @@ a broadcast, whose size is fixed at one row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,8 +72,10 @@ def out_of_range(metrics: DataFrame, rules: ScoringRules = DEFAULT_SCORING) -> D
     return metrics.select("customer_id", F.explode(F.array_compact(F.array(*found))).alias("found")).select("customer_id", "found.*")
 
 
-def score_customers(metrics: DataFrame, rules: ScoringRules = DEFAULT_SCORING, out_of_range_mode: str = "error") -> DataFrame:
-    """Scores, code and segment per customer.
+def score_customers(
+    metrics: DataFrame, rules: ScoringRules = DEFAULT_SCORING, out_of_range_mode: str = "error", keys: Sequence[str] = ("customer_id",)
+) -> DataFrame:
+    """Scores, code and segment per customer, or per row of other `keys`.
 
     out_of_range_mode: "error" fails the job when any metric lies outside
     every bin; "null" leaves that customer's scores, code and segment null;
@@ -105,7 +109,7 @@ def score_customers(metrics: DataFrame, rules: ScoringRules = DEFAULT_SCORING, o
     f = bin_score(f_val, rules.frequency)
     m = bin_score(m_val, rules.monetary)
     scored = metrics.select(
-        "customer_id",
+        *keys,
         "recency_days",
         r.alias("r_score"),
         "purchase_days",
@@ -192,10 +196,3 @@ def attach_segments(clean: DataFrame, segments: DataFrame) -> DataFrame:
     anonymous = clean.where(F.col("customer_id").isNull()).withColumn("segment", F.lit(None).cast("string"))
     cols = clean.columns + ["segment"]
     return known.select(*cols).unionByName(anonymous.select(*cols))
-
-
-def assert_unique_customers(segments: DataFrame) -> None:
-    """Fail when the customer table repeats a customer_id (a many-to-one join would fan out)."""
-    dupes = segments.groupBy("customer_id").count().where(F.col("count") > 1)
-    if not dupes.isEmpty():
-        raise ValueError("customer table repeats customer_id values; refusing a many-to-one join")

@@ -7,16 +7,19 @@ outputs put them under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.config import DEFAULT_CLEANING
 from tillroll.functions.text import is_upper_case, strip_outer
-from tillroll.operators import labels, modelling, profile, quality, reviews, rfm, sales, similarity
+from tillroll.operators import baskets, cancellations, cardinality, history, labels, modelling, prices, profile, quality, reviews, rfm, sales, similarity
 from tillroll.operators.cleaning import clean_lines as clean
 from tillroll.operators.normalize import normalize_lines
 from tillroll.session import job_dir
-from tillroll.sources import csv_lines
-from tillroll.sources.tables import invoice_csv, invoice_lines, label_reviews
+from tillroll.sources import csv_lines, sinks
+from tillroll.sources.tables import branch_lines, invoice_csv, invoice_lines, label_reviews
 
 
 def _norm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +68,30 @@ def label_repair_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_repair_violations(_norm(spark, data_dir))
 
 
+def clean_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines of the branch stores, published only if every description repair is unambiguous."""
+    path = f"{job_dir(spark, 'clean_lines_strict')}/clean_lines"
+    sinks.publish(clean(branch_lines(spark, data_dir), strict=True), path)
+    return spark.read.parquet(path)
+
+
+def merge_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether keys repeat on the sides of the workflow's merges where they must be unique."""
+    raw = invoice_lines(spark, data_dir)
+    repair = labels.repair_labels(normalize_lines(raw))
+    dictionary = labels.label_dictionary(raw, repair.weights)
+    heaviest = dictionary.groupBy("stock_code").agg(F.max("net_quantity").alias("net_quantity"))
+    placeholders = dictionary.where(F.col("description").contains(DEFAULT_CLEANING.placeholder))
+    customers = rfm.customer_metrics(raw, with_counts=False)
+    merges = [
+        ("top_labels", heaviest, dictionary, ["stock_code", "net_quantity"], "one_to_many"),
+        ("placeholders", placeholders, labels.top_labels(repair.weights, repair.first), ["stock_code"], "one_to_one"),
+        ("scores", customers, customers, ["customer_id"], "one_to_one"),
+        ("segments", raw, customers, ["customer_id"], "many_to_one"),  # cleaning keeps every line and its customer
+    ]
+    return reduce(DataFrame.unionByName, [cardinality.merge_cardinality(*merge) for merge in merges])
+
+
 # ---- customer scoring ---------------------------------------------------
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +135,16 @@ def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_active_customers(invoice_lines(spark, data_dir))
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who move between segments, or stay, in each month."""
+    return history.segment_migration(invoice_lines(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers won in each month keep buying, and what they spend."""
+    return history.cohort_retention(invoice_lines(spark, data_dir))
+
+
 def approx_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers per country and month."""
     return sales.approx_customer_counts(invoice_lines(spark, data_dir))
@@ -224,6 +261,21 @@ def sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_by_hour(invoice_lines(spark, data_dir))
 
 
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which purchases the units of each cancellation came from."""
+    return cancellations.match_cancellations(invoice_lines(spark, data_dir))
+
+
+def repair_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All invoice lines with missing prices filled from lines of the same product code."""
+    return prices.repair_missing_prices(invoice_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products on at least one in a hundred invoices."""
+    return baskets.products_bought_together(invoice_lines(spark, data_dir))
+
+
 # ---- fuzzy label matching -------------------------------------------------
 
 def _note_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,6 +336,19 @@ def unreviewed_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.unreviewed_suggestions(pairs, reviews.review_decisions(label_reviews(spark, data_dir)))
 
 
+def merge_review_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the open merge suggestions as a headed CSV worksheet, in the order in which to review them; return it."""
+    sheet = reviews.merge_review_sheet(unreviewed_suggestions(spark, data_dir), invoice_lines(spark, data_dir))
+    path = f"{job_dir(spark, 'merge_review_sheet', data_dir)}/sheet"
+    sinks.write_csv(sheet.orderBy("position"), path)
+    return sinks.read_csv(spark, path, sheet.schema).orderBy("position")
+
+
+def review_merge_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue that each accepted merge moves between labels."""
+    return reviews.merge_impact(invoice_lines(spark, data_dir), reviews.label_merge_targets(label_reviews(spark, data_dir)))
+
+
 # ---- CSV exports -----------------------------------------------------------
 
 def ingest_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,10 @@ def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines", RAW_LINE_SCHEMA)
 
 
+def branch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "branch_lines", RAW_LINE_SCHEMA)
+
+
 def invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_csv", CSV_LINE_SCHEMA)
 
