@@ -1,6 +1,7 @@
 """Token-sort scores, merge suggestions, and the pruned pair search against brute force."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -72,3 +73,43 @@ def test_approximate_pairs_are_exact_and_cover_most(spark, data_root):
     assert approx <= exact
     assert len(approx) >= 0.9 * len(exact)
     assert {p for p in exact if p[2] == 100} <= approx
+
+
+def plain_score(a, b):
+    a, b = (" ".join(sorted(re.sub(r"\W", " ", label).lower().split())) for label in (a, b))
+    return 100 if a == b else round(Fraction(200 * lcs_dp(a, b), len(a) + len(b))) if a and b else 0
+
+
+def plain_suggestions(labels, limit=5):
+    """Every label ranked against all labels."""
+    score = {(a, b): plain_score(a, b) for a in labels for b in labels}
+    for a in labels:
+        for b in sorted(labels, key=lambda b: (-score[a, b], b))[:limit]:
+            if score[a, b] >= 70 and a > b:
+                yield a, b, score[a, b]
+
+
+def test_suggestions_equal_a_ranking_of_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_KEYS", 8)
+    rng = random.Random(4)
+    words = ["wet", "damaged", "lost", "found", "box", "boxes", "pallet"]
+    labels = {" ".join(rng.choices(words, k=rng.randint(1, 4))) for _ in range(60)}
+    labels |= {"?", "??", "???", "!", "wet?", "?wet", "wet!", "Wet", "WET?", "wet.", "wet,", "wet;"}  # many labels of equal keys
+    table = spark.createDataFrame([(label,) for label in labels], "label string")
+    got = [tuple(r) for r in similarity.suggestion_pairs(table).collect()]
+    assert sorted(got) == sorted(plain_suggestions(labels))
+
+
+def test_approximate_search_scores_few_pairs(spark, data_root, monkeypatch):
+    seen = []
+    verify = similarity._verify
+
+    def counted(cands, table, threshold):
+        seen.append((cands.count(), table.count()))
+        return verify(cands, table, threshold)
+
+    monkeypatch.setattr(similarity, "_verify", counted)
+    lab = invoice_lines(spark, f"{data_root}/sf0.01").select(strip_outer("description").alias("label"))
+    similarity.similar_label_pairs(lab, approximate=True)
+    (candidates, keys), = seen
+    assert 0 < candidates < 0.1 * keys * (keys - 1) / 2

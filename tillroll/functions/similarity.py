@@ -80,18 +80,19 @@ def _char_counts(keys: list[str]) -> np.ndarray:
     return np.array([np.bincount(np.frombuffer(k.encode("utf-32-le"), np.uint32) % COUNTERS, minlength=COUNTERS) for k in keys], np.int32)
 
 
-def similar_in_blocks(a: list[str], b: list[str], threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of non-empty keys from two blocks that score at least `threshold`: index in `a`, index in `b`, score.
+def similar_in_blocks(a: list[str], b: list[str], threshold: int | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of non-empty keys from two blocks that score at least `threshold`, which may differ by key of `a`: index in `a`, index in `b`, score.
 
     The characters that two keys share bound their LCS, so only pairs that can reach the threshold are compared.
     """
     len_a, len_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
     counts_b = _char_counts(b)
-    able = [np.flatnonzero(200 * np.minimum(own, counts_b).sum(1) >= (threshold - 0.5) * (n + len_b)) for own, n in zip(_char_counts(a), len_a)]
+    floors = np.broadcast_to(threshold, len(a))
+    able = [np.flatnonzero(200 * np.minimum(own, counts_b).sum(1) >= (floor - 0.5) * (n + len_b)) for own, n, floor in zip(_char_counts(a), len_a, floors)]
     i, j = np.repeat(np.arange(len(a)), [len(x) for x in able]), np.concatenate(able)
     lcs = lcs_lengths([a[x] for x in i], [b[x] for x in j])
     score = np.rint(200 * lcs / (len_a[i] + len_b[j])).astype(np.int32)
-    good = score >= threshold
+    good = score >= floors[i]
     return i[good], j[good], score[good]
 
 

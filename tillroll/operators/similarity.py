@@ -9,15 +9,16 @@ The exact search compares blocks of keys in vectorised batches: the characters
 that two keys share bound their longest common subsequence (LCS), which is
 computed only for pairs that can still reach the threshold.
 
-The approximate search takes candidates from banded MinHash signatures of the
-character multisets and scores them exactly, so it never returns a wrong pair
-or score.
+The approximate search takes candidates from an index of rare groups of
+characters and scores them exactly, so it never returns a wrong pair or score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,9 +30,16 @@ from tillroll.session import shared_dir
 
 #: Keys that are compared with another such block at once.
 BLOCK_KEYS = 256
+#: Parts of a block that look for their nearest keys by themselves.
+PARTS = 4
+#: Blocks that such a part meets at once.
+BLOCKS_AT_ONCE = 8
 #: Tasks over which the comparisons of blocks are spread at most.
 MAX_TASKS = 10_000
 
+#: Characters of the groups by which the approximate search finds candidates.
+GROUP_CHARS = 4
+
 # Characters counted one by one for the count filter; others share one bucket.
 _COUNTED = "abcdefghijklmnopqrstuvwxyz0123456789_ "
 
@@ -134,36 +142,27 @@ def similar_keys(keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD) -> Data
     return met.mapInArrow(compare, "key_a string, key_b string, score int")
 
 
-def approx_similar_keys(
-    keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD, bands: int = 24, rows: int = 3, seed: int = 7
-) -> DataFrame:
-    """Most similar key pairs from banded MinHash of character multisets, scored exactly.
+def approx_similar_keys(keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Most similar key pairs, from an inverted index on the rarest groups of characters of each key, scored exactly.
 
-    Two keys become candidates when all `rows` min-hashes of one of the
-    `bands` bands agree.  A pair at the threshold has multiset Jaccard of
-    about 0.53 or more, which collides in some band with probability
-    1 - (1 - J**rows)**bands (0.98 for the defaults).
+    Similar keys share long stretches, and so most of their rare groups. Two
+    keys become candidates if one of the rarer half of the groups of each is the
+    same; common groups, which very many keys share, are hardly ever in it.
     """
     table = _key_table(keys)
-    n_hash = bands * rows
-    tokens = table.select("key", F.posexplode("chars").alias("pos", "ch")).withColumn(
-        "occ", F.row_number().over(Window.partitionBy("key", "ch").orderBy("pos"))
-    )
-    hashes = F.array(*[F.xxhash64(F.lit(seed * 1000 + i), F.col("ch"), F.col("occ")) for i in range(n_hash)])
-    sigs = tokens.select("key", hashes.alias("h")).groupBy("key").agg(
-        *[F.min(F.col("h")[i]).alias(f"m{i}") for i in range(n_hash)]
-    )
-    band_cols = [
-        F.struct(F.lit(bnd).alias("band"), F.xxhash64(*[F.col(f"m{bnd * rows + j}") for j in range(rows)]).alias("sig"))
-        for bnd in range(bands)
-    ]
-    buckets = sigs.select("key", F.explode(F.array(*band_cols)).alias("b")).select("key", "b.band", "b.sig")
+    padded = F.concat(F.lit(" "), "key", F.lit(" "))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("len") + 3 - GROUP_CHARS))
+    groups = table.select("key", "len", F.explode(F.array_distinct(F.transform(starts, lambda at: F.substring(padded, at, F.lit(GROUP_CHARS))))).alias("group"))
+    holding = groups.groupBy("group").agg(F.count("*").alias("holding")).where("holding > 1")
+    by_rarity = F.array_sort(F.collect_list(F.when(F.col("holding") > 1, F.struct("holding", "group"))))
+    ranked = groups.join(holding, "group", "left").groupBy("key", "len").agg(F.count("*").alias("groups"), by_rarity.alias("shared"))
+    # Groups that no other key has are the rarest, and lead to no one.
+    n_rare = F.ceil(F.col("groups") / 2) - (F.col("groups") - F.size("shared"))
+    index = ranked.where(n_rare > 0).select("key", "len", F.explode(F.slice("shared", F.lit(1), n_rare.cast("int"))).alias("g")).select("key", "len", "g.group").checkpoint()
+    one, other = (index.select("group", F.col("key").alias(f"key_{side}"), F.col("len").alias(f"len_{side}")) for side in "ab")
     ratio = min_length_ratio(threshold)
-    lens = table.select("key", "len")
-    ba = buckets.join(lens, "key").select(F.col("key").alias("key_a"), F.col("len").alias("len_a"), "band", "sig")
-    bb = buckets.join(lens, "key").select(F.col("key").alias("key_b"), F.col("len").alias("len_b"), "band", "sig")
     cands = (
-        ba.join(bb, ["band", "sig"])
+        one.join(other, "group")
         .where((F.col("key_a") < F.col("key_b")) & (F.least("len_a", "len_b") >= F.greatest("len_a", "len_b") * F.lit(ratio)))
         .select("key_a", "key_b")
         .distinct()
@@ -171,6 +170,54 @@ def approx_similar_keys(
     return _verify(cands, table, threshold)
 
 
+def nearest_keys(keys: DataFrame, threshold: int, limit: int) -> DataFrame:
+    """Rows (key, other, score): for each key the `limit` most similar other ones that reach the threshold.
+
+    `keys` has non-empty distinct keys and `labels`, whose first one settles
+    ties. A block of keys meets all others one after another. Once a key has
+    `limit` matches, the worst of them is its new threshold, so fewer and fewer
+    pairs are worth comparing, and only the last matches leave the task.
+    """
+    spark = keys.sparkSession
+    n_blocks = keys.count() // BLOCK_KEYS + 1
+    place = F.pmod(F.xxhash64("key"), F.lit(n_blocks)).alias("block")
+    blocks = keys.groupBy(place).agg(F.collect_list("key").alias("keys"), F.collect_list(F.col("labels")[0]).alias("labels")).checkpoint()
+    # Parts of blocks meet whole ones, so that there are more tasks.
+    parts = blocks.select(F.posexplode(F.array(*[F.expr(f"filter(keys, (key, at) -> at % {PARTS} = {part})") for part in range(PARTS)])).alias("part", "a"), "block")
+    meetings = parts.select((F.col("block") * PARTS + F.col("part")).alias("i"), "a", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("j"))
+    met = (
+        meetings.join(blocks.select(F.col("block").alias("j"), F.col("keys").alias("b"), "labels"), "j")
+        .select("i", "a", "b", "labels")
+        .repartition(min(n_blocks * PARTS, MAX_TASKS), "i")
+        .sortWithinPartitions("i")
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for _, meetings in groupby(rows, key=lambda row: row[0].as_py()):
+            own, best = [], []
+            for met_now in batched(meetings, BLOCKS_AT_ONCE):
+                if not own:
+                    own = met_now[0][1].as_py()
+                    best, floors = [[] for _ in own], np.full(len(own), threshold)
+                others = [(key, label) for _, _, b, labels in met_now for key, label in zip(b.as_py(), labels.as_py())]
+                if not own:
+                    break
+                for x, y, score in zip(*(part.tolist() for part in similar_in_blocks(own, [key for key, _ in others], floors))):
+                    other, label = others[y]
+                    if own[x] != other:
+                        best[x].append((-score, label, other))
+                for x, matches in enumerate(best):
+                    if len(matches) >= limit:
+                        best[x] = sorted(matches)[:limit]
+                        floors[x] = -best[x][-1][0]
+            found = [(key, other, -score) for key, matches in zip(own, best) for score, _, other in matches]
+            columns = zip(*found) if found else [()] * 3
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32()))], names=["key", "other", "score"])
+
+    return met.mapInArrow(search, "key string, other string, score int")
+
+
 def label_pairs(labels: DataFrame, key_pairs: DataFrame) -> DataFrame:
     """Unordered label pairs (label_a < label_b) with score from keyed labels and key pairs.
 
@@ -206,23 +253,26 @@ def suggestion_pairs(
 
     Per label a, all labels b (a itself included) are ranked by score
     descending, then b; of the first `limit`, those scoring at least the
-    threshold with a > b are kept.  Matches below the threshold always rank
-    after those at or above it, so ranking only the pairs that reach the
-    threshold gives the same top list.
+    threshold with a > b are kept.
+
+    Labels of equal keys have the same ranking. It is found once per key, from
+    the first `limit` labels of the key itself and of its nearest keys; others
+    can never be among the first.
     """
     keyed = label_keys(labels)
-    pairs = label_pairs(keyed, similar_keys(keyed, threshold))
-    both_ways = (("label_a", "label_b"), ("label_b", "label_a"))
-    directed = (
-        pairs.select("score", F.explode(F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in both_ways])).alias("pair"))
-        .select("pair.a", "pair.b", "score")
-        .unionByName(keyed.select(F.col("label").alias("a"), F.col("label").alias("b"), F.lit(100).alias("score")))
-    )
-    w = Window.partitionBy("a").orderBy(F.col("score").desc(), F.col("b").asc())
-    top = directed.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= limit)
-    return top.where((F.col("score") >= threshold) & (F.col("a") > F.col("b"))).select(
-        F.col("a").alias("description"), F.col("b").alias("match"), "score"
+    place = F.row_number().over(Window.partitionBy("key").orderBy("label"))
+    first = keyed.withColumn("place", place).where(F.col("place") <= limit).groupBy("key").agg(F.array_sort(F.collect_list("label")).alias("labels")).checkpoint()
+    near = nearest_keys(first.where(F.length("key") > 0), threshold, limit)
+    own = first.select("key", F.col("key").alias("other"), F.lit(100).alias("score"))
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("score"), F.col("label").alias("match"))))
+    top = (
+        near.unionByName(own)
+        .join(first.select(F.col("key").alias("other"), F.explode("labels").alias("label")), "other")
+        .groupBy("key")
+        .agg(F.slice(ranked, 1, limit).alias("top"))
     )
+    pairs = keyed.join(top, "key").select(F.col("label").alias("description"), F.inline("top"))
+    return pairs.where(F.col("description") > F.col("match")).select("description", "match", (-F.col("score")).alias("score"))
 
 
 def suggest_merges(
