@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CLEANING, CleaningRules
 from tillroll.operators.labels import label_repair_violations, override_label, repair_labels, resolve_descriptions
-from tillroll.operators.normalize import normalize_lines
+from tillroll.operators.normalize import line_value, month_start, normalize_lines
 from tillroll.schema import CLEAN_LINE_COLUMNS
 
 
@@ -63,3 +63,20 @@ def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, strict:
             listed = ", ".join(f"{r.check_name}:{r.stock_code}" for r in problems.limit(20).collect())
             raise AmbiguousRepair(f"ambiguous description repair of {count} codes, among them {listed}")
     return apply_resolution(norm, resolve_descriptions(norm, rules, repair), rules)
+
+
+def label_totals(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+    """Lines, units and value of the cleaned lines per month, code, original and final description, and cancellation.
+
+    Lines are summed before they meet the resolved descriptions, so reports on
+    labels join a table of labels, not all lines.
+    """
+    norm = normalize_lines(raw, rules)
+    totals = norm.groupBy(month_start("invoice_ts").alias("month"), "stock_code", "description", "orig_description", "is_cancelled").agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.sum(line_value()).alias("value")
+    )
+    joined = totals.join(resolve_descriptions(norm, rules), ["stock_code", "description"], "left")
+    return joined.select(
+        "month", "stock_code", override_label(F.col("stock_code"), F.col("final_description"), rules).alias("description"), "orig_description",
+        "is_cancelled", F.coalesce("has_issue", F.lit(False)).alias("has_issue"), "issue_category", "lines", "quantity", "value",
+    )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import normalize_code, strip_outer
-from tillroll.operators.normalize import exact_sum, line_value, month_start
+from tillroll.operators.normalize import exact_sum
 from tillroll.schema import RAW_LINE_COLUMNS
 
 
@@ -61,39 +61,28 @@ def line_quality_flags(clean: DataFrame) -> DataFrame:
     )
 
 
-def issue_lines_by_category(clean: DataFrame) -> DataFrame:
-    """Lines, units and value per issue category of the cleaned lines."""
-    return (
-        clean.where(F.col("has_issue"))
-        .groupBy("issue_category")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("net_quantity"),
-            exact_sum(line_value()).alias("value"),
-        )
-    )
+def _sums() -> list[Column]:
+    return [F.sum("lines").alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("net_quantity")]
 
 
-def issue_trend_by_month(clean: DataFrame) -> DataFrame:
-    """Issue-tagged lines and units per month and category."""
-    return (
-        clean.where(F.col("has_issue"))
-        .groupBy(month_start("invoice_date").alias("month"), "issue_category")
-        .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("net_quantity"))
-    )
+def issue_lines_by_category(totals: DataFrame) -> DataFrame:
+    """Lines, units and value per issue category, from the totals per label."""
+    return totals.where("has_issue").groupBy("issue_category").agg(*_sums(), exact_sum(F.col("value")).alias("value"))
 
 
-def relabel_audit(clean: DataFrame) -> DataFrame:
-    """What cleaning changed: original and final description with lines and units."""
-    return (
-        clean.where(~F.col("orig_description").eqNullSafe(F.col("description")))
-        .groupBy("stock_code", "orig_description", "description")
-        .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("net_quantity"))
-    )
+def issue_trend_by_month(totals: DataFrame) -> DataFrame:
+    """Issue-tagged lines and units per month and category, from the totals per label."""
+    return totals.where("has_issue").groupBy("month", "issue_category").agg(*_sums())
+
+
+def relabel_audit(totals: DataFrame) -> DataFrame:
+    """What cleaning changed, from the totals per label: original and final description with lines and units."""
+    changed = totals.where(~F.col("orig_description").eqNullSafe(F.col("description")))
+    return changed.groupBy("stock_code", "orig_description", "description").agg(*_sums())
 
 
 def product_catalog(clean: DataFrame) -> DataFrame:
-    """Distinct (stock_code, description) of uncancelled cleaned lines with a description."""
+    """Distinct (stock_code, description) of uncancelled cleaned lines, or of their totals per label, with a description."""
     return (
         clean.where(~F.col("is_cancelled") & F.col("description").isNotNull())
         .select("stock_code", "description")

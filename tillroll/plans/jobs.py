@@ -16,6 +16,7 @@ from tillroll.config import DEFAULT_CLEANING
 from tillroll.functions.text import is_upper_case, strip_outer
 from tillroll.operators import baskets, cancellations, cardinality, history, labels, modelling, prices, profile, quality, reviews, rfm, sales, similarity
 from tillroll.operators.cleaning import clean_lines as clean
+from tillroll.operators.cleaning import label_totals
 from tillroll.operators.normalize import normalize_lines
 from tillroll.session import job_dir
 from tillroll.sources import csv_lines, sinks
@@ -164,22 +165,22 @@ def trimmed_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_lines_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and value per issue category."""
-    return quality.issue_lines_by_category(clean(invoice_lines(spark, data_dir)))
+    return quality.issue_lines_by_category(label_totals(invoice_lines(spark, data_dir)))
 
 
 def relabel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Original and cleaned descriptions that differ, with line counts."""
-    return quality.relabel_audit(clean(invoice_lines(spark, data_dir)))
+    return quality.relabel_audit(label_totals(invoice_lines(spark, data_dir)))
 
 
 def issue_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue-tagged lines per month and category."""
-    return quality.issue_trend_by_month(clean(invoice_lines(spark, data_dir)))
+    return quality.issue_trend_by_month(label_totals(invoice_lines(spark, data_dir)))
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cleaned (stock code, description) pairs of uncancelled lines."""
-    return quality.product_catalog(clean(invoice_lines(spark, data_dir)))
+    return quality.product_catalog(label_totals(invoice_lines(spark, data_dir)))
 
 
 def line_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,7 +356,7 @@ def ingest_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export lines that parse and those that do not as two tables; return the good ones."""
     folder = job_dir(spark, "ingest_invoice_csv", data_dir)
     csv_lines.write_ingest(invoice_csv(spark, data_dir), folder)
-    return spark.read.parquet(f"{folder}/good")
+    return csv_lines.read_good(spark, folder)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,4 +379,4 @@ def customer_factor_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories by the noun that each cleaned description names."""
-    return modelling.product_tagging(quality.product_catalog(clean(invoice_lines(spark, data_dir))))
+    return modelling.product_tagging(quality.product_catalog(label_totals(invoice_lines(spark, data_dir))))

@@ -10,13 +10,17 @@ the reason instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import CSV_HEADER, CSV_NULL_TOKENS
 from tillroll.functions.text import null_if_token
 
 _FIELDS = ["invoice", "stock_code", "description", "quantity", "invoice_ts", "price", "customer_id", "country"]
+_INGEST_SCHEMA = (
+    "file string, line_no bigint, invoice string, stock_code string, description string, quantity bigint, invoice_ts timestamp_ntz, "
+    "price double, customer_id bigint, country string, text string, reason string, outcome string"
+)
 _SPLIT_SCHEMA = ", ".join(f"f{i} string" for i in range(len(_FIELDS))) + ", _bad string"
 
 _WHOLE = r"^[+-]?[0-9]+$"
@@ -135,10 +139,26 @@ def csv_file_audit(lines: DataFrame, header: str = CSV_HEADER) -> DataFrame:
 
 
 def write_ingest(lines: DataFrame, folder: str) -> None:
-    """Parse export lines once and write `good` and `quarantine` tables under `folder`, replacing earlier ones."""
-    parsed = parse_records(lines).persist()
-    try:
-        good_lines(parsed).write.mode("overwrite").parquet(f"{folder}/good")
-        quarantine(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    finally:
-        parsed.unpersist()
+    """Parse export lines and write typed ones and those that fail under `folder`, replacing earlier ones.
+
+    Both go out in one pass, to a folder of their own each; `read_good` and `read_quarantined` read them.
+    """
+    outcome = F.when(F.col("good"), F.lit("good")).otherwise(F.lit("quarantined"))
+    text = F.when(~F.col("good"), F.col("text"))
+    parsed = parse_records(lines).select("file", "line_no", *_FIELDS, text.alias("text"), "reason", outcome.alias("outcome"))
+    parsed.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+
+
+def _read_outcome(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
+    # Read from the top, as the folder of an outcome that no line had is not there.
+    return spark.read.schema(_INGEST_SCHEMA).parquet(folder).where(F.col("outcome") == outcome)
+
+
+def read_good(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed invoice lines that `write_ingest` wrote."""
+    return _read_outcome(spark, folder, "good").select("file", "line_no", *_FIELDS)
+
+
+def read_quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that did not parse, with the reason, as `write_ingest` wrote them."""
+    return _read_outcome(spark, folder, "quarantined").select("file", "line_no", "text", "reason")
