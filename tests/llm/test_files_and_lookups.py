@@ -9,6 +9,7 @@ import zipfile
 import zlib
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from tillroll.llm import licenses, token_files, url_filter, warc
 from tillroll.llm.storage import small_table
@@ -58,6 +59,26 @@ def test_token_files_give_back_every_document(spark, odd_documents, scratch):
     assert [r.start for r in rows] == [0, *np.cumsum([r.n_tokens for r in rows])[:-1].tolist()]
 
 
+def test_ids_equal_those_of_the_library(odd_documents):
+    texts = [r.text or "" for r in odd_documents.collect()]
+    texts += ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>", "<|endoftext", " two  spaces ", "line\nbreak, and. stops", "tab\t end\n"]
+    encoder, library = text_encoder(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_shared_folder_has_a_scheme(scratch):
+    assert scratch.root.startswith("file:/")
+
+
+def test_url_on_most_pages_is_split(spark, split_hot_keys):
+    pages = spark.range(0, 200_000, 1, 8).selectExpr("id as page_id", "if(id % 10 < 9, null, concat('http://e.org/', id)) as url")
+    judged = url_filter.judge_urls(pages)
+    assert judged.where("verdict = 'allow'").count() == 200_000
+    split_hot_keys(judged)
+    assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
 def test_url_rules_equal_a_search_of_all_rules(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("b.example.org", "/e", "block"), ("", "/never", "block")]
     urls = [None, "", "no scheme", "http://EXAMPLE.org/es/1?q#f", "http://a.example.org/es", "https://b.example.org/es/", "http://notexample.org/es/", "x://com", "http://org", "http://org/#/es/", "a://b://org/x", "http://c.b.example.org/e/" + "y" * 5000]

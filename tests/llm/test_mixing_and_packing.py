@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from tillroll.llm import mixing, packing
 from tillroll.llm.tokens import default_tokenizer, text_encoder
@@ -29,6 +30,12 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(tuple, mixing.mix(docs.repartition(2)).select("doc_id", "copies").collect())) == sorted((r.doc_id, r.copies) for r in rows)
 
 
+def test_mix_that_misses_its_targets_fails(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="off their targets"):
+        mixing.mix(sources(spark, {"a": range(1, 200), "b": range(1, 300)}))
+
+
 def test_mixed_documents_are_repeated_rows(spark, odd_documents):
     copies = Counter()
     for r in mixing.mix(odd_documents).collect():

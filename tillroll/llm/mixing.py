@@ -24,9 +24,9 @@ from tillroll.llm.words import word_count
 
 MAX_COPIES = 3
 WEIGHTS = (5, 2, 1)
-#: Newton steps end when every source is this close to its target, or after MAX_STEPS.
+#: Newton steps end when every source is this close to its target. If any is not after MAX_STEPS, the mix fails.
 TOLERANCE = 1e-5
-MAX_STEPS = 40
+MAX_STEPS = 200
 #: Rates are rounded in blocks of about so many documents of one source.
 BLOCK_DOCS = 2000
 #: Fixed-point unit of a rate.
@@ -105,6 +105,8 @@ def balance(sized: DataFrame, targets: DataFrame, tmp: Scratch, max_copies: int
         state = tmp.keep(moved.select(*state.columns), f"tilts-{step}")
         if not (state.agg(F.max("off")).first()[0] or 0) >= TOLERANCE:
             break
+    else:
+        raise RuntimeError(f"some sources are still off their targets after {MAX_STEPS} steps")
     return state.select("source", "source_size", "n_docs", "target", "mean", "tilt")
 
 

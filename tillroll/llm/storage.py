@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
-        self.root = f"{shared_dir(spark)}/tillroll-corpus/{job}-{uuid.uuid4().hex}"
+        # With its scheme, so that files written without Spark land on the file system that Spark uses.
+        shared, _ = self._located(shared_dir(spark))
+        self.root = f"{shared}/tillroll-corpus/{job}-{uuid.uuid4().hex}"
         self.paths: dict[str, str] = {}
 
     def __enter__(self) -> Scratch:
@@ -49,10 +52,16 @@ class Scratch:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _remove(self, path: str) -> None:
+    def _located(self, path: str) -> tuple[str, JavaObject]:
+        """A path with its scheme, and the file system that it is on."""
         context = self.spark.sparkContext
         target = context._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+        files = target.getFileSystem(context._jsc.hadoopConfiguration())
+        return files.makeQualified(target).toString(), files
+
+    def _remove(self, path: str) -> None:
+        _, files = self._located(path)
+        files.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path), True)
 
 
 def filesystem(uri: str) -> tuple[fs.FileSystem, str]:

@@ -46,11 +46,11 @@ class _Words(dict):
 
 
 class TextEncoder:
-    """Encodes texts exactly as the tokenizer itself does; special tokens' names in a text are ordinary text."""
+    """Encodes texts exactly as the tokenizer itself does, special tokens that a text names included."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.words = _Words(self._whole)
 
@@ -62,7 +62,7 @@ class TextEncoder:
         if not text:
             return b""
         first, *rest = text.split(" ")
-        if rest and first[-1:].isspace():
+        if (rest and first[-1:].isspace()) or any(token in text for token in self.special):
             return self._whole(text)
         try:
             return (self._whole(first) if first else b"") + b"".join([self.words[word] for word in rest])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.storage import small_table
+from tillroll.llm.storage import Scratch, small_table
 
 #: Hex digits of the digest that the join compares first.
 PREFIX_DIGITS = 8
@@ -95,5 +95,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame | None = None, default: str =
     if rules is None:
         rules = small_table(pages.sparkSession, ("rule_host", "rule_path", "verdict"), RULES)
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    verdicts = match_urls(parsed.select("host", "path").distinct(), rules)
+    with Scratch(pages.sparkSession, "url-verdicts") as tmp:
+        # Stored, so that Spark can split a URL that is on very many pages when it joins them.
+        verdicts = tmp.result(match_urls(parsed.select("host", "path").distinct(), rules))
     return parsed.join(verdicts, ["host", "path"], "left").select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
