@@ -27,3 +27,26 @@ def data_root():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
+
+
+@pytest.fixture
+def split_hot_keys(spark):
+    """A check that Spark splits the largest key of a DataFrame's joins, with limits low enough for small tables."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in limits}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+
+    def check(df):
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+
+    yield check
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)

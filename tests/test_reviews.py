@@ -78,3 +78,12 @@ def test_apply_merges_is_idempotent(spark):
     assert got == {"0": ("c", True), "1": ("c", True), "2": ("c", False), "3": (None, False), "4": ("p", True), "5": ("zz", False)}
     twice = reviews.apply_label_merges(once.drop("merged"), targets)
     assert {r.invoice: r.description for r in twice.collect()} == {k: v[0] for k, v in got.items()}
+
+
+def test_description_on_most_lines_is_split(spark, split_hot_keys):
+    columns = {"description": "if(id % 10 < 9, null, concat('MUG ', id))", "invoice": "cast(id as string)", "quantity": "id"}
+    lines = spark.range(0, 100_000, 1, 8).selectExpr(*[f"cast({columns.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in RAW_LINE_SCHEMA])
+    targets = spark.createDataFrame([("MUG 9", "CUP")], "label string, final_label string").groupBy("label").agg({"final_label": "max"}).toDF("label", "final_label")
+    merged = reviews.apply_label_merges(lines, targets)
+    split_hot_keys(merged)
+    assert merged.where("merged").count() == 1 and merged.count() == 100_000
