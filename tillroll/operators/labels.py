@@ -106,7 +106,11 @@ def repair_labels(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) ->
     several times, and without the checkpoint each read would rescan the lines.
     """
     shared_dir(lines.sparkSession)
-    weights = label_weights(lines).checkpoint()
+    return repair_weights(label_weights(lines).checkpoint(), rules)
+
+
+def repair_weights(weights: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> Repair:
+    """Run both repair passes on a stored label dictionary."""
     first = code_summary(weights, rules=rules)
 
     # Pass 1: placeholders of conflicting codes with a winner become the winner.
@@ -156,7 +160,11 @@ def resolve_descriptions(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANI
     Codes with one label are included, so notes seen elsewhere are tagged on
     them too.
     """
-    rep = repair or repair_labels(lines, rules)
+    return resolved_labels(repair or repair_labels(lines, rules), rules)
+
+
+def resolved_labels(rep: Repair, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+    """The result of `resolve_descriptions` from the repair's tables."""
     second_winners = rep.second.where((F.col("n_labels") >= 2) & F.col("winner").isNotNull()).select(
         "stock_code", F.col("winner").alias("second_winner")
     )

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CLEANING
 from tillroll.functions.text import is_upper_case, strip_outer
-from tillroll.operators import baskets, cancellations, cardinality, history, labels, modelling, prices, profile, quality, reviews, rfm, sales, similarity
+from tillroll.operators import baskets, cancellations, cardinality, completion, history, labels, modelling, prices, profile, quality, recommendations, reviews, rfm, sales, similarity
 from tillroll.operators.cleaning import clean_lines as clean
 from tillroll.operators.cleaning import label_totals
 from tillroll.operators.normalize import normalize_lines
+from tillroll.plans.monthly_loads import load_by_month
 from tillroll.session import job_dir
 from tillroll.sources import csv_lines, sinks
 from tillroll.sources.tables import branch_lines, invoice_csv, invoice_lines, label_reviews
@@ -76,6 +77,11 @@ def clean_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def monthly_cleaning_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the invoice lines into a cleaned table month by month; report what each load adds and relabels."""
+    return load_by_month(invoice_lines(spark, data_dir), job_dir(spark, "monthly_cleaning_loads"))
+
+
 def merge_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether keys repeat on the sides of the workflow's merges where they must be unique."""
     raw = invoice_lines(spark, data_dir)
@@ -277,6 +283,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(invoice_lines(spark, data_dir))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products to offer each customer next."""
+    return recommendations.recommend_products(invoice_lines(spark, data_dir))
+
+
 # ---- fuzzy label matching -------------------------------------------------
 
 def _note_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,6 +370,11 @@ def ingest_invoice_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.read_good(spark, folder)
 
 
+def complete_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines with missing descriptions and prices filled from the same product code, and flags for what is still missing."""
+    return completion.complete_lines(ingest_invoice_csv(spark, data_dir))
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: headers, blanks, good and bad records."""
     return csv_lines.csv_file_audit(invoice_csv(spark, data_dir))
