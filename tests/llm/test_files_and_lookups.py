@@ -135,6 +135,34 @@ def test_common_copies_of_a_license_match(spark):
     assert len(digests) == len(set(digests)) and hashlib.sha256().hexdigest() not in digests
 
 
+def test_headers_of_any_form_are_no_part_of_a_license(spark):
+    """The works and their copyright holders are made up for this test."""
+    texts = licenses.known_texts()
+    terms = {"MIT": "Permission is", "BSD-3-Clause": "Redistribution and", "BSD-2-Clause": "Redistribution and", "ISC": "Permission to"}
+    heads = [
+        "MIT License\n\nCopyright (c) 2001 Jane Doe\n\n",
+        "Copyright (c) 2001 Jane Doe and the other\n  people who wrote Teapot\n\n",
+        "Portions Copyright (c) 2001 Jane Doe\nPortions Copyright (c) 2002 John Doe\n\n",
+        "Teapot, a library for kettles\n\nCopyright 2001 Jane Doe. All rights reserved.\n\n",
+    ]
+    copies = [(name, head + "".join(texts[name].partition(first)[1:])) for name, first in terms.items() for head in heads]
+    copies += [(name, " ".join(text.split())) for name, text in copies]
+    # A text that goes on about something else before or after the terms is no copy of the license.
+    copies += [(None, "word " * 80 + copies[0][1]), (None, copies[0][1] + "\nMore prose.")]
+    docs = spark.createDataFrame(list(enumerate(text for _, text in copies)), "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in licenses.scan_licenses(docs).collect()}
+    assert [(i, name, found[i]) for i, (name, _) in enumerate(copies) if found[i] != name] == []
+
+
+def test_licenses_of_repeated_long_and_no_rows(spark):
+    mit = licenses.known_texts()["MIT"]
+    # Made-up texts; the long one names a license in its last line.
+    rows = [(1, mit), (1, mit), (2, "Prose without end. " * 200_000 + "\nLicensed under the MIT License.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.license_id, r.notices) for r in licenses.scan_licenses(docs).collect()) == [(1, "MIT", []), (1, "MIT", []), (2, None, ["MIT"])]
+    assert licenses.scan_licenses(docs.limit(0)).isEmpty()
+
+
 def test_standard_headers_are_notices(spark):
     headers = {
         "Apache-2.0": '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.',

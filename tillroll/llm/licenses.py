@@ -37,7 +37,7 @@ EQUIVALENT_WORDS = {
 
 #: A line of only such words at the head of a text is its title.
 TITLE_WORDS = (
-    "the|license|unlicense|version|v|mit|expat|x11|isc|bsd|new|revised|modified|simplified|clause|boost|software|zlib|libpng|apache|www|org|"
+    "the|license|unlicense|version|v|mit|expat|x11|isc|bsd|new|revised|modified|simplified|clause|boost|software|zlib|libpng|apache|www|fsf|org|"
     r"licenses|https?|gnu|general|lesser|library|free|documentation|public|mozilla|creative|commons|legal|code|cc0|universal|january|february|march|june|november|august|\d+(?:th|rd)?"
 )
 
@@ -100,17 +100,32 @@ NOTICES = {
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
-def canonical(text: Column) -> Column:
-    """Canonical form of a text; each line keeps its own line."""
+#: Words before the terms of a license, at most: title, names of the work and of its copyright holders.
+HEAD_WORDS = 60
+#: The terms are found by so many words at their start.
+OPENING_WORDS = 6
+
+
+def plain_words(text: Column) -> Column:
+    """A text in lower case, without punctuation and with one spelling for equivalent words; each line keeps its own line."""
     plain = F.regexp_replace(F.replace(F.lower(text), F.lit("©"), F.lit(" c ")), r"[^\p{L}\p{N}\n]+", " ")
-    plain = F.regexp_replace(plain, r"(?m)^ ?(?:c )?copyright (?:c |\d|by |yyyy |year ).*$", "")
-    plain = F.regexp_replace(plain, r"(?m)^ ?c \d{4} .*$", "")
     for word, variants in EQUIVALENT_WORDS.items():
         # Words can stand on two lines.
         plain = F.regexp_replace(plain, rf"\b(?:{variants.replace(' ', chr(92) + 's+')})\b", word)
     return plain
 
 
+def _without_holders(plain: Column) -> Column:
+    """Plain words without lines about copyright holders."""
+    plain = F.regexp_replace(plain, r"(?m)^ ?(?:c |portions )?copyright (?:c |\d|by |yyyy |year ).*$", "")
+    return F.regexp_replace(plain, r"(?m)^ ?c \d{4} .*$", "")
+
+
+def canonical(text: Column) -> Column:
+    """Canonical form of a text; each line keeps its own line."""
+    return _without_holders(plain_words(text))
+
+
 def _body(plain: Column) -> Column:
     """A canonical text without the lines that differ between copies of a license: title, copyright holders and their addresses."""
     plain = F.regexp_replace(plain, r"(?m)^ ?(?:all rights reserved|end of terms and conditions) ?$", "")
@@ -118,6 +133,14 @@ def _body(plain: Column) -> Column:
     return F.regexp_replace(plain, ADDRESS, "")
 
 
+def _from_opening(plain: Column, openings: list[str]) -> Column:
+    """Plain words from the first known opening on, if at most `HEAD_WORDS` words stand before it; else all of them."""
+    if not openings:
+        return plain
+    found = "|".join(opening.replace(" ", r"\s+") for opening in openings)
+    return F.regexp_replace(plain, rf"\A(?:\s*+\S++){{0,{HEAD_WORDS}}}?\s*+(?=(?:{found})(?:\s|\z))", "")
+
+
 def _digest(plain: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(plain, r"\s+", " ")), 256)
 
@@ -155,34 +178,38 @@ def _marked(markers: list[str]) -> str:
 
 
 def known_digests(spark: SparkSession, texts: dict[str, str] | None = None, notices: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
-    """Rows (license_id, known_digest, marker: a word in the text) of whole license texts and of notices."""
+    """Rows (license_id, known_digest, marker: a word in the text, opening: first words of a whole text's terms) of license texts and notices."""
     texts = known_texts() if texts is None else texts
     notices = NOTICES if notices is None else notices
     rows = [(name, form, True) for name, text in texts.items() for form in _forms(text)]
     rows += [(name, notice, False) for name, some in notices.items() for notice in some]
     known = small_table(spark, ("license_id", "text", "whole"), rows).withColumn("plain", canonical(F.col("text")))
     plain = F.when(F.col("whole"), _body(F.col("plain"))).otherwise(F.col("plain"))
-    found = known.select("license_id", plain.alias("plain")).select("license_id", _digest(F.col("plain")), "plain").collect()
+    opening = F.when(F.col("whole"), F.array_join(F.slice(F.split(F.trim(F.regexp_replace("plain", r"\s+", " ")), " "), 1, OPENING_WORDS), " ")).otherwise("")
+    found = known.select("license_id", "whole", plain.alias("plain")).select("license_id", _digest(F.col("plain")), opening, "plain").collect()
     # Digested once, so that plans hold the digests and not the texts.
-    rows = {(name, digest): marker for (name, digest, _), marker in zip(found, _markers([text for _, _, text in found]))}
-    return small_table(spark, ("license_id", "known_digest", "marker"), [(*key, marker) for key, marker in rows.items()])
+    rows = {row[:3]: marker for row, marker in zip(found, _markers([row.plain for row in found]))}
+    return small_table(spark, ("license_id", "known_digest", "opening", "marker"), [(*key, marker) for key, marker in rows.items()])
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Licenses of every document.
 
     Returns `doc_id`, `license_id` (the license whose text the whole document
-    is, else null) and `notices` (sorted licenses whose text or notice stands
+    is, with at most `HEAD_WORDS` words about the work and its holders before
+    the terms, else null; of several the smallest) and `notices` (sorted licenses whose text or notice stands
     in a line or paragraph of its own, possibly empty), one row per input row. Null and
     empty texts match nothing. Rows that share a `doc_id` share their findings.
     Other columns are ignored; an empty table gives an empty result.
     """
     known = known_digests(docs.sparkSession) if known is None else known
     marked = _marked([r.marker for r in known.select("marker").distinct().collect()])
-    plain = docs.where(F.lower("text").rlike(marked)).select("doc_id", canonical(F.col("text")).alias("plain"))
+    openings = [r.opening for r in known.where("opening != ''").select("opening").distinct().collect()]
+    words = docs.where(F.lower("text").rlike(marked)).select("doc_id", plain_words(F.col("text")).alias("words"))
+    plain = words.select("doc_id", "words", _without_holders(F.col("words")).alias("plain"))
     digests = plain.select(
         "doc_id",
-        _digest(_body(F.col("plain"))).alias("whole"),
+        _digest(_body(_without_holders(_from_opening(F.col("words"), openings)))).alias("whole"),
         *(F.transform(F.filter(F.split("plain", end), lambda part: part.rlike(marked)), _digest).alias(name) for name, end in (("lines", "\n"), ("paragraphs", r"\n\s*\n"))),
     )
     # A text of one paragraph is no notice in itself.
