@@ -2,13 +2,14 @@
 
 import random
 import re
+import time
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.functions.similarity import lcs_lengths
+from tillroll.functions.similarity import lcs_lengths, similar_in_blocks
 from tillroll.functions.text import strip_outer, token_sort_key
 from tillroll.operators import similarity
 from tillroll.sources.tables import invoice_lines
@@ -113,3 +114,24 @@ def test_approximate_search_scores_few_pairs(spark, data_root, monkeypatch):
     similarity.similar_label_pairs(lab, approximate=True)
     (candidates, keys), = seen
     assert 0 < candidates < 0.1 * keys * (keys - 1) / 2
+
+
+def test_comparing_blocks_costs_little_for_long_and_short_keys():
+    rng = random.Random(5)
+    words = [f"{rng.choice('abcdefgh')}{rng.randrange(1000)}" for _ in range(500)]  # made up, as are the notes of them
+    keys = [" ".join(sorted(rng.choices(words, k=120 if i % 20 == 0 else 3))) for i in range(1000)]
+    start = time.process_time()
+    i, j, score = similar_in_blocks(keys, keys, 70)
+    assert time.process_time() - start < 3  # a million pairs, 2,500 of them of long keys
+    picked = rng.sample(range(1000), 40) + [0, 20, 40]
+    got = {(x, y): s for x, y, s in zip(i.tolist(), j.tolist(), score.tolist())}
+    for x, y in combinations(sorted(set(picked)), 2):
+        expected = round(Fraction(200 * lcs_dp(keys[x], keys[y]), len(keys[x]) + len(keys[y])))
+        assert got.get((x, y), 0) == (expected if expected >= 70 else 0)
+
+
+def test_pairs_of_labels_are_not_shuffled_once_found(spark):
+    pairs = similarity.similar_label_pairs(labels(spark, ["wet", "Wet", "wet box", "wet boxes"]))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("MapInArrow")]
+    assert {(r.label_a, r.label_b, r.score) for r in pairs.collect()} == {("Wet", "wet", 100), ("wet box", "wet boxes", 88)}
