@@ -135,3 +135,10 @@ def test_pairs_of_labels_are_not_shuffled_once_found(spark):
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[: plan.index("MapInArrow")]
     assert {(r.label_a, r.label_b, r.score) for r in pairs.collect()} == {("Wet", "wet", 100), ("wet box", "wet boxes", 88)}
+
+
+def test_nearest_labels_over_several_blocks_break_ties_by_label(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_KEYS", 4)
+    notes = {f"coded {n:02}" for n in range(30)}  # made-up notes with many equal scores
+    got = [tuple(r) for r in similarity.suggestion_pairs(labels(spark, notes)).collect()]
+    assert sorted(got) == sorted(plain_suggestions(notes))

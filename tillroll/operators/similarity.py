@@ -1,13 +1,11 @@
 """Fuzzy matching of description labels by token-sort similarity.
 
-All work happens on distinct keys, not on lines or labels: labels with the
-same token-sorted key always score 100 with each other, so they are paired
-by an equi-join on the key, and only distinct keys go through the costly
-comparison.
+All work happens on distinct labels and their token-sorted keys, not on lines.
 
-The exact search compares blocks of keys in vectorised batches: the characters
+The exact searches compare blocks of keys in vectorised batches: the characters
 that two keys share bound their longest common subsequence (LCS), which is
-computed only for pairs that can still reach the threshold.
+computed only for pairs that can still reach the threshold. Pairs leave the
+comparison as labels, so they are never shuffled or joined again.
 
 The approximate search takes candidates from an index of rare groups of
 characters and scores them exactly, so it never returns a wrong pair or score.
@@ -16,7 +14,7 @@ characters and scores them exactly, so it never returns a wrong pair or score.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +24,13 @@ from pyspark.sql import functions as F
 from tillroll.config import SIMILARITY_THRESHOLD, SUGGESTION_LIMIT
 from tillroll.functions.similarity import lcs_length, min_length_ratio, ratio_score, similar_in_blocks
 from tillroll.functions.text import token_sort_key
+from tillroll.operators.ranking import numbered
 from tillroll.session import shared_dir
 
 #: Keys that are compared with another such block at once.
-BLOCK_KEYS = 256
-#: Parts of a block that look for their nearest keys by themselves.
-PARTS = 4
-#: Blocks that such a part meets at once.
-BLOCKS_AT_ONCE = 8
+BLOCK_KEYS = 2048
+#: Pairs of labels that leave a comparison in one batch.
+BATCH_PAIRS = 1 << 16
 #: Tasks over which the comparisons of blocks are spread at most.
 MAX_TASKS = 10_000
 
@@ -113,33 +110,47 @@ def _count_bound(ca: Column, cb: Column, oa: Column, ob: Column) -> Column:
     return F.aggregate(F.zip_with(ca, cb, lambda x, y: F.least(x, y)), F.lit(0), lambda acc, x: acc + x) + F.least(oa, ob)
 
 
+def _comparable(key: str) -> Column:
+    """The key, with a character that no key has for the empty one: it is then like itself and like no other."""
+    return F.when(F.col(key) == "", "?").otherwise(F.col(key))
+
+
 def similar_keys(keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD) -> DataFrame:
-    """Exact pairs of distinct non-empty keys (key_a < key_b) scoring at least the threshold.
+    """Exact pairs of distinct non-empty keys (key_a < key_b) scoring at least the threshold."""
+    distinct = keys.select("key", F.col("key").alias("label")).distinct().where(F.length("key") > 0)
+    return compared_labels(distinct, threshold).withColumnsRenamed({"label_a": "key_a", "label_b": "key_b"})
+
+
+def compared_labels(keyed: DataFrame, threshold: int) -> DataFrame:
+    """Exact pairs of labels (label_a < label_b) whose keys score at least the threshold, from distinct labels with their key.
 
-    Keys are spread over blocks of about BLOCK_KEYS, and each task compares
+    Labels are spread over blocks of about BLOCK_KEYS, and each task compares
     whole blocks with each other, so only pairs that pass leave it.
     """
-    spark = keys.sparkSession
+    spark = keyed.sparkSession
     shared_dir(spark)
-    distinct = keys.select("key").distinct().where(F.length("key") > 0)
-    n_blocks = distinct.count() // BLOCK_KEYS + 1
-    blocks = distinct.groupBy(F.pmod(F.xxhash64("key"), F.lit(n_blocks)).alias("block")).agg(F.collect_list("key").alias("keys")).checkpoint()
+    n_blocks = keyed.count() // BLOCK_KEYS + 1
+    block = F.pmod(F.xxhash64("label"), F.lit(n_blocks)).alias("block")
+    blocks = keyed.groupBy(block).agg(F.collect_list(F.struct(_comparable("key").alias("key"), "label")).alias("rows")).select("block", "rows.key", "rows.label").checkpoint()
     meetings = spark.range(n_blocks).select(F.col("id").alias("i"), F.explode(F.sequence("id", F.lit(n_blocks - 1))).alias("j"))
-    met = (
-        meetings.join(blocks.select(F.col("block").alias("i"), F.col("keys").alias("a")), "i")
-        .join(blocks.select(F.col("block").alias("j"), F.col("keys").alias("b")), "j")
-        .repartition(min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS))
-    )
+    side = lambda name, number: blocks.select(F.col("block").alias(number), F.col("key").alias(f"key_{name}"), F.col("label").alias(f"label_{name}"))
+    tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
+    place = (F.pmod(F.col("i") * n_blocks + F.col("j") - F.floor(F.col("i") * (F.col("i") + 1) / 2), F.lit(tasks))).cast("int")
+    met = meetings.join(side("a", "i"), "i").join(side("b", "j"), "j").repartitionById(tasks, place)
+    at_once = BATCH_PAIRS
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j, a, b in zip(*[batch[name] for name in ("i", "j", "a", "b")]):
-                a, b = a.as_py(), b.as_py()
-                rows = [(*sorted((a[x], b[y])), s) for x, y, s in zip(*similar_in_blocks(a, b, threshold)) if i != j or a[x] < b[y]]
-                key_a, key_b, score = zip(*rows) if rows else ((), (), ())
-                yield pa.record_batch({"key_a": pa.array(key_a, pa.string()), "key_b": pa.array(key_b, pa.string()), "score": pa.array(score, pa.int32())})
+            for i, j, key_a, label_a, key_b, label_b in zip(*[batch[name] for name in ("i", "j", "key_a", "label_a", "key_b", "label_b")]):
+                x, y, score = similar_in_blocks(key_a.as_py(), key_b.as_py(), threshold)
+                if i == j:
+                    x, y, score = (part[x < y] for part in (x, y, score))
+                for at in range(0, len(x), at_once):
+                    now = slice(at, at + at_once)
+                    yield pa.record_batch([label_a.values.take(pa.array(x[now])), label_b.values.take(pa.array(y[now])), pa.array(score[now])], names=["l1", "l2", "score"])
 
-    return met.mapInArrow(compare, "key_a string, key_b string, score int")
+    pairs = met.mapInArrow(compare, "l1 string, l2 string, score int")
+    return pairs.select(F.least("l1", "l2").alias("label_a"), F.greatest("l1", "l2").alias("label_b"), "score")
 
 
 def approx_similar_keys(keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -171,51 +182,51 @@ def approx_similar_keys(keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD)
 
 
 def nearest_keys(keys: DataFrame, threshold: int, limit: int) -> DataFrame:
-    """Rows (key, other, score): for each key the `limit` most similar other ones that reach the threshold.
+    """Rows (position, other, score): for each key the `limit` most similar other ones that reach the threshold.
 
-    `keys` has non-empty distinct keys and `labels`, whose first one settles
-    ties. A block of keys meets all others one after another. Once a key has
-    `limit` matches, the worst of them is its new threshold, so fewer and fewer
-    pairs are worth comparing, and only the last matches leave the task.
+    `keys` has distinct keys, numbered from 1 by `position`, which settles ties.
+    Blocks of keys that follow each other meet all blocks one after another, the
+    closest ones first. Once a key has `limit` matches, the worst of them is its
+    new threshold, so fewer and fewer pairs are worth comparing, and only the
+    last matches leave the task.
     """
-    spark = keys.sparkSession
-    n_blocks = keys.count() // BLOCK_KEYS + 1
-    place = F.pmod(F.xxhash64("key"), F.lit(n_blocks)).alias("block")
-    blocks = keys.groupBy(place).agg(F.collect_list("key").alias("keys"), F.collect_list(F.col("labels")[0]).alias("labels")).checkpoint()
-    # Parts of blocks meet whole ones, so that there are more tasks.
-    parts = blocks.select(F.posexplode(F.array(*[F.expr(f"filter(keys, (key, at) -> at % {PARTS} = {part})") for part in range(PARTS)])).alias("part", "a"), "block")
-    meetings = parts.select((F.col("block") * PARTS + F.col("part")).alias("i"), "a", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("j"))
+    size, base = BLOCK_KEYS, 1 << 40
+    blocks = (
+        keys.groupBy(F.floor((F.col("position") - 1) / size).alias("block"))
+        .agg(F.array_sort(F.collect_list(F.struct("position", _comparable("key").alias("key")))).alias("rows"))
+        .select("block", "rows.key")
+        .checkpoint()
+    )
+    n_blocks = blocks.count()
     met = (
-        meetings.join(blocks.select(F.col("block").alias("j"), F.col("keys").alias("b"), "labels"), "j")
-        .select("i", "a", "b", "labels")
-        .repartition(min(n_blocks * PARTS, MAX_TASKS), "i")
-        .sortWithinPartitions("i")
+        blocks.select(F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("i"), "block", "key")
+        .repartitionById(max(1, min(n_blocks, MAX_TASKS)), "i")
+        .sortWithinPartitions("i", F.abs(F.col("i") - F.col("block")))
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
-        for _, meetings in groupby(rows, key=lambda row: row[0].as_py()):
-            own, best = [], []
-            for met_now in batched(meetings, BLOCKS_AT_ONCE):
-                if not own:
-                    own = met_now[0][1].as_py()
-                    best, floors = [[] for _ in own], np.full(len(own), threshold)
-                others = [(key, label) for _, _, b, labels in met_now for key, label in zip(b.as_py(), labels.as_py())]
-                if not own:
-                    break
-                for x, y, score in zip(*(part.tolist() for part in similar_in_blocks(own, [key for key, _ in others], floors))):
-                    other, label = others[y]
-                    if own[x] != other:
-                        best[x].append((-score, label, other))
-                for x, matches in enumerate(best):
-                    if len(matches) >= limit:
-                        best[x] = sorted(matches)[:limit]
-                        floors[x] = -best[x][-1][0]
-            found = [(key, other, -score) for key, matches in zip(own, best) for score, _, other in matches]
-            columns = zip(*found) if found else [()] * 3
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32()))], names=["key", "other", "score"])
-
-    return met.mapInArrow(search, "key string, other string, score int")
+        for i, meetings in groupby(rows, key=lambda row: row[0].as_py()):
+            own = None
+            for _, block, others in meetings:
+                start, others = block.as_py() * size + 1, others.as_py()
+                if own is None:
+                    own = others
+                    places = np.arange(len(own))
+                    # A match is a number that is smaller for a higher score, then for a smaller position.
+                    best = np.full((len(own), limit), (100 - threshold) * base + base - 1)
+                worst_score, worst_place = 100 - best[:, -1] // base, best[:, -1] % base
+                x, y, score = similar_in_blocks(own, others, worst_score + (worst_place < start))
+                is_other = start + y != i * size + 1 + x
+                owner = np.concatenate([np.repeat(places, limit), x[is_other]])
+                match = np.concatenate([best.ravel(), ((100 - score.astype(np.int64)) * base + start + y)[is_other]])
+                order = np.lexsort((match, owner))
+                best = match[order][np.searchsorted(owner[order], places)[:, None] + np.arange(limit)]
+            x, place = np.nonzero(best % base < base - 1)
+            match = best[x, place]
+            yield pa.record_batch([pa.array(i * size + 1 + x), pa.array(match % base), pa.array((100 - match // base).astype(np.int32))], names=["position", "other", "score"])
+
+    return met.mapInArrow(search, "position bigint, other bigint, score int")
 
 
 def label_pairs(labels: DataFrame, key_pairs: DataFrame) -> DataFrame:
@@ -242,8 +253,7 @@ def label_pairs(labels: DataFrame, key_pairs: DataFrame) -> DataFrame:
 def similar_label_pairs(labels: DataFrame, threshold: int = SIMILARITY_THRESHOLD, approximate: bool = False) -> DataFrame:
     """All unordered pairs of distinct labels scoring at least the threshold."""
     keyed = label_keys(labels)
-    finder = approx_similar_keys if approximate else similar_keys
-    return label_pairs(keyed, finder(keyed, threshold))
+    return label_pairs(keyed, approx_similar_keys(keyed, threshold)) if approximate else compared_labels(keyed, threshold)
 
 
 def suggestion_pairs(
@@ -261,15 +271,17 @@ def suggestion_pairs(
     """
     keyed = label_keys(labels)
     place = F.row_number().over(Window.partitionBy("key").orderBy("label"))
-    first = keyed.withColumn("place", place).where(F.col("place") <= limit).groupBy("key").agg(F.array_sort(F.collect_list("label")).alias("labels")).checkpoint()
-    near = nearest_keys(first.where(F.length("key") > 0), threshold, limit)
-    own = first.select("key", F.col("key").alias("other"), F.lit(100).alias("score"))
+    first = keyed.withColumn("place", place).where(F.col("place") <= limit).groupBy("key").agg(F.array_sort(F.collect_list("label")).alias("labels"))
+    first = numbered(first, F.col("labels")[0]).checkpoint()
+    near = nearest_keys(first, threshold, limit)
+    own = first.select("position", F.col("position").alias("other"), F.lit(100).alias("score"))
     ranked = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("score"), F.col("label").alias("match"))))
     top = (
         near.unionByName(own)
-        .join(first.select(F.col("key").alias("other"), F.explode("labels").alias("label")), "other")
-        .groupBy("key")
+        .join(first.select(F.col("position").alias("other"), F.explode("labels").alias("label")), "other")
+        .groupBy("position")
         .agg(F.slice(ranked, 1, limit).alias("top"))
+        .join(first.select("position", "key"), "position")
     )
     pairs = keyed.join(top, "key").select(F.col("label").alias("description"), F.inline("top"))
     return pairs.where(F.col("description") > F.col("match")).select("description", "match", (-F.col("score")).alias("score"))
