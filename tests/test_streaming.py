@@ -123,3 +123,19 @@ def test_stream_reads_a_table_in_one_file_or_in_a_folder(spark, data_root, tmp_p
         stream = stream_table(spark, str(folder), "label_reviews", REVIEW_SCHEMA)
         stream.writeStream.format("parquet").option("checkpointLocation", str(folder / "progress")).trigger(availableNow=True).start(out).awaitTermination()
         assert sorted(spark.read.parquet(out).collect(), key=str) == want
+
+
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    watched, good = tmp_path / "in", tmp_path / "good"
+    watched.mkdir()
+    # Made-up export lines.
+    (watched / "a.csv").write_text("".join(f"{n},100A,RED MUG,1,2011-01-02 10:00:00,1,1,UK\n" for n in range(200)))
+    name = "spark.sql.adaptive.coalescePartitions.enabled"  # would join the few lines to one task again
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        csv_ingest.run_csv_ingest(spark, str(watched), str(good), str(tmp_path / "bad"), str(tmp_path / "ckpt")).awaitTermination()
+    finally:
+        spark.conf.set(name, before)
+    assert len(list(good.glob("batch_id=0/part-*.parquet"))) > 1
+    assert sorted(r.line_no for r in csv_ingest.read_ingested(spark, str(good)).collect()) == list(range(1, 201))

@@ -50,7 +50,8 @@ def run_csv_ingest(
     good_root, bad_root = good_path.rstrip("/"), quarantine_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_records(file_lines(batch)).persist()
+        # A file is read by one task, but its lines are parsed by all.
+        parsed = parse_records(file_lines(batch).repartition("file", "line_no")).persist()
         try:
             good_lines(parsed).write.mode("overwrite").parquet(f"{good_root}/batch_id={batch_id}")
             quarantine(parsed).write.mode("overwrite").parquet(f"{bad_root}/batch_id={batch_id}")
