@@ -71,3 +71,11 @@ def test_very_wide_lines_are_quarantined(spark):
     parsed = csv_lines.parse_records(spark.createDataFrame(wide, "file string, line_no bigint, text string"))
     assert [(r.line_no, r.reason) for r in csv_lines.quarantine(parsed).collect()] == [(1, "field_count")]
     assert len(csv_lines.good_lines(parsed).first().description) == 50_000
+
+
+def test_large_exports_are_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    rows, path = spark.range(0, 25, 1, 1), tmp_path / "export"
+    sinks.write_csv(rows, str(path))
+    assert len(list(path.glob("part-*.csv"))) == 3
+    assert sorted(r.id for r in sinks.read_csv(spark, str(path), rows.schema).collect()) == list(range(25))
