@@ -142,3 +142,12 @@ def test_nearest_labels_over_several_blocks_break_ties_by_label(spark, monkeypat
     notes = {f"coded {n:02}" for n in range(30)}  # made-up notes with many equal scores
     got = [tuple(r) for r in similarity.suggestion_pairs(labels(spark, notes)).collect()]
     assert sorted(got) == sorted(plain_suggestions(notes))
+
+
+def test_open_suggestions_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_KEYS", 4)
+    notes = {f"coded {n:02}" for n in range(20)}  # made-up notes
+    (a, b, _), *still_open = sorted(plain_suggestions(notes))
+    decided = spark.createDataFrame([(b, a)], "description string, proposed_label string")
+    got = similarity.unreviewed_suggestions(similarity.suggestion_pairs(labels(spark, notes)), decided).collect()
+    assert sorted(tuple(r) for r in got) == still_open
