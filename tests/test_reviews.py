@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tillroll.operators import reviews
+from tillroll.operators import reviews, similarity
 from tillroll.schema import RAW_LINE_SCHEMA, REVIEW_SCHEMA
 
 
@@ -87,3 +87,14 @@ def test_description_on_most_lines_is_split(spark, split_hot_keys):
     merged = reviews.apply_label_merges(lines, targets)
     split_hot_keys(merged)
     assert merged.where("merged").count() == 1 and merged.count() == 100_000
+
+
+def test_sheet_of_suggestions_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_KEYS", 4)
+    notes = [f"coded {n:02}" for n in range(20)]  # made-up notes, each on one line more than the one before
+    lines = spark.createDataFrame([("1", "1", note, 1, ts(0), 1.0, None, "UK") for n, note in enumerate(notes) for _ in range(n + 1)], RAW_LINE_SCHEMA)
+    pairs = similarity.suggestion_pairs(lines.selectExpr("description as label"))
+    sheet = reviews.merge_review_sheet(pairs, lines).orderBy("position").collect()
+    assert [r.position for r in sheet] == list(range(1, pairs.count() + 1)) and sheet
+    assert [(r.description, r.match) for r in sheet] == [(r.description, r.match) for r in sorted(sheet, key=lambda r: (-r.score, -r.lines, r.description, r.match))]
+    assert all(r.lines == int(r.description[-2:]) + 1 for r in sheet)
