@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tillroll.operators import labels
 from tillroll.operators.cleaning import AmbiguousRepair, clean_lines
 from tillroll.schema import RAW_LINE_SCHEMA
 
@@ -90,3 +91,13 @@ def test_ties_take_smallest_label_or_raise_when_strict(spark, labels):
     assert {r.description for r in out} == {"A"}
     with pytest.raises(AmbiguousRepair):
         clean_lines(df, strict=True)
+
+
+def test_labels_are_summed_before_they_are_normalised(spark):
+    rows = [("1a", " wet", 2), ("1A ", "wet", 3), ("1A", "No 3", -1), ("1A", "NO 3", None), ("1B", None, 5), ("1B", "x", None)]
+    raw = spark.createDataFrame(rows, "stock_code string, description string, quantity bigint")
+    weights = labels.raw_label_weights(raw)
+    assert sorted(tuple(r) for r in weights.collect()) == [("1A", "NO 3", -1, 2), ("1A", "wet", 3 + 2, 2), ("1B", "x", 0, 1)]
+    plan = weights._jdf.queryExecution().optimizedPlan().toString()
+    grouped_lines_by = plan[plan.rindex("Aggregate") :].split("], [")[0]
+    assert "description" in grouped_lines_by and "trim" not in grouped_lines_by

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CLEANING, CleaningRules
 from tillroll.functions.rules import issue_category
-from tillroll.functions.text import is_upper_case
+from tillroll.functions.text import is_upper_case, normalize_code
+from tillroll.operators.normalize import normalized_description
 from tillroll.session import shared_dir
 
 
@@ -46,6 +47,15 @@ def label_weights(lines: DataFrame) -> DataFrame:
     )
 
 
+def raw_label_weights(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+    """`label_weights` of raw lines. They are summed as they are written first, so each spelling is normalised once."""
+    written = label_weights(raw)
+    spelled = written.select(
+        normalize_code("stock_code", rules.whitespace).alias("stock_code"), normalized_description("description", rules).alias("description"), "weight", "lines"
+    )
+    return spelled.groupBy("stock_code", "description").agg(F.sum("weight").alias("weight"), F.sum("lines").alias("lines"))
+
+
 def code_summary(weights: DataFrame, label: str = "description", rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
     """Per stock code: number of labels, top weight and winner.
 
