@@ -98,3 +98,12 @@ def test_sheet_of_suggestions_over_several_blocks(spark, monkeypatch):
     assert [r.position for r in sheet] == list(range(1, pairs.count() + 1)) and sheet
     assert [(r.description, r.match) for r in sheet] == [(r.description, r.match) for r in sorted(sheet, key=lambda r: (-r.score, -r.lines, r.description, r.match))]
     assert all(r.lines == int(r.description[-2:]) + 1 for r in sheet)
+
+
+def test_spellings_are_counted_before_they_are_normalised(spark):
+    notes = ["wet", " wet", "wet\t", "No 3", "NO 3", None, ""]
+    lines = spark.createDataFrame([("1", "1", note, 1, ts(0), 1.0, None, "UK") for note in notes], RAW_LINE_SCHEMA)
+    counted = reviews.lines_by_description(lines)
+    assert {r.description: r.lines for r in counted.collect()} == {"wet": 3, "NO 3": 2, None: 1, "": 1}
+    plan = counted.where("description is not null")._jdf.queryExecution().optimizedPlan().toString()
+    assert "stock_code" not in plan and "invoice" not in plan  # the lines are not read again

@@ -184,11 +184,21 @@ def merge_impact(raw: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def lines_by_description(raw: DataFrame) -> DataFrame:
+    """Number of raw lines per normalised description.
+
+    Lines are counted as they are written first, and the counts are stored: so
+    each spelling is normalised once, and no later filter does it for each line.
+    """
+    shared_dir(raw.sparkSession)
+    written = raw.groupBy("description").agg(F.count("*").alias("lines")).checkpoint()
+    return written.groupBy(normalized_description("description").alias("description")).agg(F.sum("lines").alias("lines"))
+
+
 def merge_review_sheet(suggestions: DataFrame, raw: DataFrame) -> DataFrame:
     """Open suggestions (description, match, score) in the order in which they are worth reviewing.
 
     The most similar ones come first, then those whose description is on the most lines.
     """
-    carried = raw.groupBy(normalized_description("description").alias("description")).agg(F.count("*").alias("lines"))
-    sized = suggestions.join(carried, "description", "left").select("description", "match", "score", F.coalesce("lines", F.lit(0)).alias("lines"))
+    sized = suggestions.join(lines_by_description(raw), "description", "left").select("description", "match", "score", F.coalesce("lines", F.lit(0)).alias("lines"))
     return numbered(sized, F.desc("score"), F.desc("lines"), F.asc("description"), F.asc("match"))
