@@ -137,6 +137,18 @@ def test_pairs_of_labels_are_not_shuffled_once_found(spark):
     assert {(r.label_a, r.label_b, r.score) for r in pairs.collect()} == {("Wet", "wet", 100), ("wet box", "wet boxes", 88)}
 
 
+def test_approximate_pairs_are_scored_where_they_are_found(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_KEYS", 2)
+    # Made-up notes, two of them long.
+    long = " ".join(f"pallet{i} arrived wet" for i in range(60))
+    pairs = similarity.similar_label_pairs(labels(spark, ["wet", "Wet", "?", "??", "damaged in transit", "damaged in transits", long, f"{long} again"]), approximate=True)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Union")]
+    found = plan.index("MapInArrow")
+    assert "Exchange" not in plan[found : plan.index("MapInArrow", found + 1)]
+    assert {(r.label_a, r.label_b, r.score) for r in pairs.collect()} == {("?", "??", 100), ("Wet", "wet", 100), ("damaged in transit", "damaged in transits", 97), (long, f"{long} again", 100)}
+
+
 def test_nearest_labels_over_several_blocks_break_ties_by_label(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_KEYS", 4)
     notes = {f"coded {n:02}" for n in range(30)}  # made-up notes with many equal scores

@@ -4,9 +4,9 @@ The score of two keys is 200 × LCS / (len a + len b), rounded half to even,
 where LCS is the length of their longest common subsequence; equal keys
 score 100 and an empty key against a non-empty one scores 0.
 
-Spark has no built-in LCS, so the LCS length is a vectorised pandas UDF
-that runs the bit-parallel algorithm (one machine-word operation per
-character of the shorter key).
+Spark has no built-in LCS, so tasks compute it for many pairs of keys at once
+with the bit-parallel algorithm (one machine-word operation per character of
+the shorter key).
 """
 
 from __future__ import annotations
@@ -14,13 +14,11 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Ship this module's code with the UDF so executors need no installed package.
+# Ship this module's code with the functions that use it so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -34,6 +32,8 @@ MARKS = 3
 CELLS = 1 << 18
 #: Pairs of short keys that are compared at once, few enough for the processor's cache.
 PAIRS_AT_ONCE = 1 << 14
+#: Keys of each block whose pairs follow each other, so that few keys have to be prepared to compare many pairs.
+TILE = 100
 
 
 def lcs_lengths(a: list[str], b: list[str]) -> np.ndarray:
@@ -180,37 +180,45 @@ def similar_in_blocks(a: list[str], b: list[str], threshold: int | np.ndarray) -
     return i[good], j[good], score[good]
 
 
-def _lcs_batch(a: pd.Series, b: pd.Series) -> pd.Series:
-    """LCS length of each pair of strings (nulls give 0)."""
-    xs = [x if isinstance(x, str) else "" for x in a]
-    ys = [y if isinstance(y, str) else "" for y in b]
-    return pd.Series(lcs_lengths(xs, ys), dtype="int32")
+def similar_pairs(a: list[str], b: list[str], i: np.ndarray, j: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the pairs (i, j) of non-empty keys score at least `threshold`, and their scores; i is an index in `a` and j one in `b`.
 
-
-# Marked non-deterministic only so that the optimizer neither pushes a filter
-# holding it below the cheap bounds nor evaluates it twice.
-lcs_length = F.pandas_udf(_lcs_batch, T.IntegerType()).asNondeterministic()
-
-
-def ratio_score(lcs: Column, len_a: Column, len_b: Column) -> Column:
-    """round_half_even(200 × lcs / (len_a + len_b)) in exact integer arithmetic."""
-    num = F.lit(200) * lcs.cast("bigint")
-    den = (len_a + len_b).cast("bigint")
-    q = F.floor(num / den).cast("bigint")
-    r = num - q * den
-    up = (F.lit(2) * r > den) | ((F.lit(2) * r == den) & (q % 2 == 1))
-    return (q + F.when(up, 1).otherwise(0)).cast("int")
-
-
-def pair_score(key_a: Column, key_b: Column, lcs: Column | None = None) -> Column:
-    """Token-sort score of two keys; the LCS column may be given when already computed."""
-    la, lb = F.length(key_a), F.length(key_b)
-    lcs = lcs if lcs is not None else lcs_length(key_a, key_b)
-    return (
-        F.when(key_a == key_b, F.lit(100))
-        .when((la == 0) | (lb == 0), F.lit(0))
-        .otherwise(ratio_score(lcs, la, lb))
-    )
+    As in `similar_in_blocks`, only pairs that share enough characters are compared.
+    """
+    len_a, len_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
+    shared = np.minimum(_char_counts(a)[i], _char_counts(b)[j]).sum(1)
+    rows = np.flatnonzero(200 * shared >= (threshold - 0.5) * (len_a[i] + len_b[j]))
+    i, j = i[rows], j[rows]
+    is_short, lcs = (len_a[i] <= 64) & (len_b[j] <= 128), np.zeros(len(i), np.int64)
+    lcs[is_short] = _ShortKeys(a, b).lcs(0, len(a), i[is_short], j[is_short])
+    lcs[~is_short] = lcs_lengths([a[x] for x in i[~is_short]], [b[x] for x in j[~is_short]])
+    score = np.rint(200 * lcs / (len_a[i] + len_b[j])).astype(np.int32)
+    return rows[score >= threshold], score[score >= threshold]
+
+
+def sharing_a_group(groups_a: pa.Array, groups_b: pa.Array) -> np.ndarray:
+    """Matrix that tells which rows of two blocks have a group in common, from the list of groups of each row."""
+    found, held = np.zeros((len(groups_a), len(groups_b)), bool), []
+    for lists in (groups_a, groups_b):
+        groups, rows = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+        order = np.argsort(groups, kind="stable")
+        groups, starts = np.unique(groups[order], return_index=True)
+        held.append((groups, np.split(rows[order], starts[1:])))
+    (groups_a, rows_a), (groups_b, rows_b) = held
+    _, i, j = np.intersect1d(groups_a, groups_b, assume_unique=True, return_indices=True)
+    for x, y in zip(i.tolist(), j.tolist()):
+        found[rows_a[x][:, None], rows_b[y]] = True
+    return found
+
+
+def candidate_pairs(key_a: pa.Array, groups_a: pa.Array, key_b: pa.Array, groups_b: pa.Array, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different keys from two blocks that share a group, the shorter key having at least `ratio` of the longer one's length."""
+    len_a, len_b = (pc.utf8_length(key).to_numpy() for key in (key_a, key_b))
+    number = pa.concat_arrays([key_a, key_b]).dictionary_encode().indices.to_numpy()
+    alike = (len_a[:, None] >= len_b * ratio) & (len_b >= len_a[:, None] * ratio) & (number[: len(key_a), None] != number[len(key_a) :])
+    i, j = np.nonzero(alike & sharing_a_group(groups_a, groups_b))
+    order = np.argsort(i // TILE * len(key_b) + j // TILE, kind="stable")
+    return i[order], j[order]
 
 
 def min_length_ratio(threshold: int) -> float:

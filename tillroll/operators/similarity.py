@@ -9,6 +9,7 @@ comparison as labels, so they are never shuffled or joined again.
 
 The approximate search takes candidates from an index of rare groups of
 characters and scores them exactly, so it never returns a wrong pair or score.
+Its pairs too leave the task that finds them as labels.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import SIMILARITY_THRESHOLD, SUGGESTION_LIMIT
-from tillroll.functions.similarity import lcs_length, min_length_ratio, ratio_score, similar_in_blocks
+from tillroll.functions.similarity import candidate_pairs, min_length_ratio, similar_in_blocks, similar_pairs
 from tillroll.functions.text import token_sort_key
 from tillroll.operators.ranking import numbered
 from tillroll.session import shared_dir
@@ -36,25 +37,8 @@ MAX_TASKS = 10_000
 
 #: Characters of the groups by which the approximate search finds candidates.
 GROUP_CHARS = 4
-
-# Characters counted one by one for the count filter; others share one bucket.
-_COUNTED = "abcdefghijklmnopqrstuvwxyz0123456789_ "
-
-
-def _spread(pairs: DataFrame) -> DataFrame:
-    """Hash-spread candidate pairs over the shuffle partitions before the LCS UDF.
-
-    Candidate tables are small in bytes, so adaptive execution would
-    otherwise coalesce them into a single task and run every comparison
-    on one core.
-    """
-    n = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pairs.repartition(n, "key_a", "key_b")
-
-
-def _need(len_a: Column, len_b: Column, threshold: int) -> Column:
-    """Smallest LCS that can still round to the threshold."""
-    return F.ceil((F.lit(threshold - 0.5) * (len_a + len_b)) / F.lit(200.0))
+#: Groups by which a long key is found at most.
+KEY_GROUPS = 32
 
 
 def label_keys(labels: DataFrame, label: str = "label") -> DataFrame:
@@ -69,45 +53,23 @@ def label_keys(labels: DataFrame, label: str = "label") -> DataFrame:
     )
 
 
-def _key_table(keys: DataFrame) -> DataFrame:
-    """Distinct non-empty keys with length, characters and character counts.
+def _verify(cands: DataFrame, table: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of labels (label_a < label_b) with their score: those of equal keys in `table`, and candidates that reach the threshold.
 
-    The table is checkpointed: it is read by several joins, and keeping it
-    in the shared folder means the lines behind it are scanned once.
+    Candidates are scored where they are found, so they are neither shuffled nor stored.
     """
-    shared_dir(keys.sparkSession)
-    counted = F.array(*[F.lit(c) for c in _COUNTED])
-    return (
-        keys.select("key")
-        .distinct()
-        .where(F.length("key") > 0)
-        .select(
-            "key",
-            F.length("key").alias("len"),
-            F.regexp_extract_all(F.col("key"), F.lit("(?s)."), 0).alias("chars"),
-        )
-        .withColumn("counts", F.transform(counted, lambda c: F.size(F.filter(F.col("chars"), lambda x: x == c))))
-        .withColumn("other", F.col("len") - F.aggregate(F.col("counts"), F.lit(0), lambda acc, x: acc + x))
-        .checkpoint()
-    )
-
-
-def _verify(cands: DataFrame, table: DataFrame, threshold: int) -> DataFrame:
-    """Count filter, then exact score, for candidate key pairs (key_a < key_b)."""
-    a = table.select(F.col("key").alias("key_a"), F.col("len").alias("len_a"), F.col("counts").alias("ca"), F.col("other").alias("oa"))
-    b = table.select(F.col("key").alias("key_b"), F.col("len").alias("len_b"), F.col("counts").alias("cb"), F.col("other").alias("ob"))
-    bound = _count_bound(F.col("ca"), F.col("cb"), F.col("oa"), F.col("ob"))
-    need = _need(F.col("len_a"), F.col("len_b"), threshold)
-    survivors = _spread(cands.join(a, "key_a").join(b, "key_b").where(bound >= need))
-    scored = survivors.withColumn("lcs", lcs_length(F.col("key_a"), F.col("key_b"))).withColumn(
-        "score", ratio_score(F.col("lcs"), F.col("len_a"), F.col("len_b"))
-    )
-    return scored.where(F.col("score") >= threshold).select("key_a", "key_b", "score")
+    one, other = (table.select("key", F.col("label").alias(name)) for name in ("l1", "l2"))
+    same = one.join(other, "key").where("l1 < l2").select("l1", "l2", F.lit(100).alias("score"))
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (batch[name].dictionary_encode() for name in ("key_a", "key_b"))
+                rows, scores = similar_pairs(a.dictionary.to_pylist(), b.dictionary.to_pylist(), a.indices.to_numpy(), b.indices.to_numpy(), threshold)
+                yield pa.record_batch([batch["label_a"].take(pa.array(rows)), batch["label_b"].take(pa.array(rows)), pa.array(scores)], names=["l1", "l2", "score"])
 
-def _count_bound(ca: Column, cb: Column, oa: Column, ob: Column) -> Column:
-    """Overlap of two character-count vectors: an upper bound of the LCS."""
-    return F.aggregate(F.zip_with(ca, cb, lambda x, y: F.least(x, y)), F.lit(0), lambda acc, x: acc + x) + F.least(oa, ob)
+    pairs = same.unionByName(cands.mapInArrow(score, "l1 string, l2 string, score int"))
+    return pairs.select(F.least("l1", "l2").alias("label_a"), F.greatest("l1", "l2").alias("label_b"), "score")
 
 
 def _comparable(key: str) -> Column:
@@ -121,22 +83,27 @@ def similar_keys(keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD) -> Data
     return compared_labels(distinct, threshold).withColumnsRenamed({"label_a": "key_a", "label_b": "key_b"})
 
 
+def _meetings(rows: DataFrame) -> DataFrame:
+    """Blocks of about BLOCK_KEYS rows, each of which meets itself and every other once: (i, j), and per column its values in both as `<name>_a` and `<name>_b`."""
+    spark = rows.sparkSession
+    shared_dir(spark)
+    n_blocks = rows.count() // BLOCK_KEYS + 1
+    block = F.pmod(F.xxhash64("label"), F.lit(n_blocks)).alias("block")
+    blocks = rows.groupBy(block).agg(F.collect_list(F.struct(*rows.columns)).alias("rows")).select("block", *[f"rows.{c}" for c in rows.columns]).checkpoint()
+    meetings = spark.range(n_blocks).select(F.col("id").alias("i"), F.explode(F.sequence("id", F.lit(n_blocks - 1))).alias("j"))
+    side = lambda name, number: blocks.select(F.col("block").alias(number), *[F.col(c).alias(f"{c}_{name}") for c in rows.columns])
+    tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
+    place = (F.pmod(F.col("i") * n_blocks + F.col("j") - F.floor(F.col("i") * (F.col("i") + 1) / 2), F.lit(tasks))).cast("int")
+    return meetings.join(side("a", "i"), "i").join(side("b", "j"), "j").repartitionById(tasks, place)
+
+
 def compared_labels(keyed: DataFrame, threshold: int) -> DataFrame:
     """Exact pairs of labels (label_a < label_b) whose keys score at least the threshold, from distinct labels with their key.
 
     Labels are spread over blocks of about BLOCK_KEYS, and each task compares
     whole blocks with each other, so only pairs that pass leave it.
     """
-    spark = keyed.sparkSession
-    shared_dir(spark)
-    n_blocks = keyed.count() // BLOCK_KEYS + 1
-    block = F.pmod(F.xxhash64("label"), F.lit(n_blocks)).alias("block")
-    blocks = keyed.groupBy(block).agg(F.collect_list(F.struct(_comparable("key").alias("key"), "label")).alias("rows")).select("block", "rows.key", "rows.label").checkpoint()
-    meetings = spark.range(n_blocks).select(F.col("id").alias("i"), F.explode(F.sequence("id", F.lit(n_blocks - 1))).alias("j"))
-    side = lambda name, number: blocks.select(F.col("block").alias(number), F.col("key").alias(f"key_{name}"), F.col("label").alias(f"label_{name}"))
-    tasks = min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS)
-    place = (F.pmod(F.col("i") * n_blocks + F.col("j") - F.floor(F.col("i") * (F.col("i") + 1) / 2), F.lit(tasks))).cast("int")
-    met = meetings.join(side("a", "i"), "i").join(side("b", "j"), "j").repartitionById(tasks, place)
+    met = _meetings(keyed.select(_comparable("key").alias("key"), "label"))
     at_once = BATCH_PAIRS
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,32 +120,40 @@ def compared_labels(keyed: DataFrame, threshold: int) -> DataFrame:
     return pairs.select(F.least("l1", "l2").alias("label_a"), F.greatest("l1", "l2").alias("label_b"), "score")
 
 
-def approx_similar_keys(keys: DataFrame, threshold: int = SIMILARITY_THRESHOLD) -> DataFrame:
-    """Most similar key pairs, from an inverted index on the rarest groups of characters of each key, scored exactly.
+def approx_similar_labels(keyed: DataFrame, threshold: int = SIMILARITY_THRESHOLD) -> DataFrame:
+    """Most pairs of similar labels, from an inverted index on the rarest groups of characters of each key, scored exactly.
 
     Similar keys share long stretches, and so most of their rare groups. Two
     keys become candidates if one of the rarer half of the groups of each is the
-    same; common groups, which very many keys share, are hardly ever in it.
+    same; common groups, which very many keys share, are hardly ever in it. Of a
+    long key's rare groups those with the smallest hashes stand for all.
     """
-    table = _key_table(keys)
+    # Long keys have very many groups, which carry only the key's number.
+    table = keyed.where(F.length("key") > 0).select("key").distinct().select(F.monotonically_increasing_id().alias("id"), "key").checkpoint()
     padded = F.concat(F.lit(" "), "key", F.lit(" "))
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("len") + 3 - GROUP_CHARS))
-    groups = table.select("key", "len", F.explode(F.array_distinct(F.transform(starts, lambda at: F.substring(padded, at, F.lit(GROUP_CHARS))))).alias("group"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("key") + 3 - GROUP_CHARS))
+    groups = table.select("id", F.explode(F.array_distinct(F.transform(starts, lambda at: F.substring(padded, at, F.lit(GROUP_CHARS))))).alias("group"))
     holding = groups.groupBy("group").agg(F.count("*").alias("holding")).where("holding > 1")
     by_rarity = F.array_sort(F.collect_list(F.when(F.col("holding") > 1, F.struct("holding", "group"))))
-    ranked = groups.join(holding, "group", "left").groupBy("key", "len").agg(F.count("*").alias("groups"), by_rarity.alias("shared"))
+    ranked = groups.join(holding, "group", "left").groupBy("id").agg(F.count("*").alias("groups"), by_rarity.alias("shared"))
     # Groups that no other key has are the rarest, and lead to no one.
-    n_rare = F.ceil(F.col("groups") / 2) - (F.col("groups") - F.size("shared"))
-    index = ranked.where(n_rare > 0).select("key", "len", F.explode(F.slice("shared", F.lit(1), n_rare.cast("int"))).alias("g")).select("key", "len", "g.group").checkpoint()
-    one, other = (index.select("group", F.col("key").alias(f"key_{side}"), F.col("len").alias(f"len_{side}")) for side in "ab")
-    ratio = min_length_ratio(threshold)
-    cands = (
-        one.join(other, "group")
-        .where((F.col("key_a") < F.col("key_b")) & (F.least("len_a", "len_b") >= F.greatest("len_a", "len_b") * F.lit(ratio)))
-        .select("key_a", "key_b")
-        .distinct()
-    )
-    return _verify(cands, table, threshold)
+    n_rare = F.greatest(F.lit(0), F.ceil(F.col("groups") / 2) - (F.col("groups") - F.size("shared"))).cast("int")
+    rare = F.array_sort(F.transform(F.slice("shared", F.lit(1), n_rare), lambda g: F.xxhash64(g["group"])))
+    index = ranked.select("id", F.slice(rare, 1, KEY_GROUPS).alias("rare")).where(F.size("rare") > 0).join(table, "id").join(keyed, "key")
+    met, ratio, at_once = _meetings(index.select("key", "label", "rare")), min_length_ratio(threshold), BATCH_PAIRS
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, *sides in zip(*[batch[name] for name in ("i", "j", "key_a", "label_a", "rare_a", "key_b", "label_b", "rare_b")]):
+                key_a, label_a, rare_a, key_b, label_b, rare_b = (side.values for side in sides)
+                x, y = candidate_pairs(key_a, rare_a, key_b, rare_b, ratio)
+                if i == j:
+                    x, y = x[x < y], y[x < y]
+                for at in range(0, len(x), at_once):
+                    a, b = pa.array(x[at : at + at_once]), pa.array(y[at : at + at_once])
+                    yield pa.record_batch([key_a.take(a), label_a.take(a), key_b.take(b), label_b.take(b)], names=["key_a", "label_a", "key_b", "label_b"])
+
+    return _verify(met.mapInArrow(pair, "key_a string, label_a string, key_b string, label_b string"), keyed, threshold)
 
 
 def nearest_keys(keys: DataFrame, threshold: int, limit: int) -> DataFrame:
@@ -229,31 +204,10 @@ def nearest_keys(keys: DataFrame, threshold: int, limit: int) -> DataFrame:
     return met.mapInArrow(search, "position bigint, other bigint, score int")
 
 
-def label_pairs(labels: DataFrame, key_pairs: DataFrame) -> DataFrame:
-    """Unordered label pairs (label_a < label_b) with score from keyed labels and key pairs.
-
-    Labels of equal keys pair with score 100 (an equi-join on the key; these
-    pairs are all in the result); others come from the scored key pairs.
-    """
-    la = labels.select(F.col("label").alias("l1"), F.col("key").alias("key_a"))
-    lb = labels.select(F.col("label").alias("l2"), F.col("key").alias("key_b"))
-    same = (
-        labels.select(F.col("label").alias("l1"), "key")
-        .join(labels.select(F.col("label").alias("l2"), "key"), "key")
-        .where(F.col("l1") < F.col("l2"))
-        .select("l1", "l2", F.lit(100).alias("score"))
-    )
-    cross = key_pairs.join(la, "key_a").join(lb, "key_b").select("l1", "l2", "score")
-    both = same.unionByName(cross)
-    return both.select(
-        F.least("l1", "l2").alias("label_a"), F.greatest("l1", "l2").alias("label_b"), F.col("score").cast("int").alias("score")
-    )
-
-
 def similar_label_pairs(labels: DataFrame, threshold: int = SIMILARITY_THRESHOLD, approximate: bool = False) -> DataFrame:
     """All unordered pairs of distinct labels scoring at least the threshold."""
     keyed = label_keys(labels)
-    return label_pairs(keyed, approx_similar_keys(keyed, threshold)) if approximate else compared_labels(keyed, threshold)
+    return (approx_similar_labels if approximate else compared_labels)(keyed, threshold)
 
 
 def suggestion_pairs(
