@@ -41,3 +41,14 @@ def test_a_load_can_be_repeated(spark, tmp_path):
         assert table.load(spark.createDataFrame(later, RAW_LINE_SCHEMA), february, january) == (1, 1)
         assert {(r.invoice, r.description) for r in table.read().collect()} == {("1", "RED MUG LARGE"), ("2", None), ("3", "RED MUG LARGE")}
         assert table.read().count() == 3
+
+
+def test_a_load_leaves_stored_lines_as_they_are(spark, tmp_path):
+    # Made-up lines: the second month changes the description of the first.
+    line = lambda invoice, text, n, month: [(invoice, "A1", text, n, dt.datetime(2023, month, 5), 1.0, 1, "UK")]
+    table, january, february = MonthlyTable(spark, str(tmp_path)), dt.date(2023, 1, 1), dt.date(2023, 2, 1)
+    table.load(spark.createDataFrame(line("1", "RED MUG", 5, 1), RAW_LINE_SCHEMA), january, None)
+    stored = set((tmp_path / "clean_lines").rglob("*.parquet"))
+    assert table.load(spark.createDataFrame(line("2", "RED MUG LARGE", 9, 2), RAW_LINE_SCHEMA), february, january) == (1, 1)
+    assert stored and stored <= set((tmp_path / "clean_lines").rglob("*.parquet"))
+    assert {r.description for r in table.read().collect()} == {"RED MUG LARGE"} and table.read().count() == 2

@@ -19,8 +19,11 @@ from tillroll.operators.normalize import line_value, month_start, normalize_line
 from tillroll.schema import CLEAN_LINE_COLUMNS
 
 
-def apply_resolution(norm: DataFrame, resolved: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
-    """Join normalised lines to the resolved dictionary and add the quality flags."""
+def apply_resolution(norm: DataFrame, resolved: DataFrame, rules: CleaningRules = DEFAULT_CLEANING, with_label: bool = False) -> DataFrame:
+    """Join normalised lines to the resolved dictionary and add the quality flags.
+
+    `with_label` adds the normalised description before its repair as `label`.
+    """
     joined = norm.join(resolved, ["stock_code", "description"], "left")
     description = override_label(F.col("stock_code"), F.col("final_description"), rules)
     return joined.select(
@@ -41,7 +44,8 @@ def apply_resolution(norm: DataFrame, resolved: DataFrame, rules: CleaningRules
         F.coalesce(F.col("quantity") <= 0, F.lit(False)).alias("is_nonpositive_qty"),
         description.isNull().alias("is_missing_description"),
         F.coalesce(F.col("price") < 0, F.lit(False)).alias("is_credit"),
-    ).select(*CLEAN_LINE_COLUMNS)
+        F.col("description").alias("label"),
+    ).select(*CLEAN_LINE_COLUMNS, *(["label"] if with_label else []))
 
 
 class AmbiguousRepair(ValueError):

@@ -2,30 +2,29 @@
 
 What a description is repaired to depends on all lines of its product code, so
 a new month can change earlier lines. The table's folder keeps, for each load,
-the label dictionary with its repaired descriptions. Comparing two of these
-tells which lines change, without reading the lines. The cleaned lines lie in
-groups of product codes and months, and a load rewrites only those that hold a
-change.
+the label dictionary with its repaired descriptions and whether the load changed
+them. A load adds its own lines and, beside them, the earlier lines that it
+corrects. Lines already stored are not written again: a reader takes the newest
+version of each, so a load writes as much as it adds and changes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_CLEANING, CleaningRules
 from tillroll.operators.cleaning import apply_resolution
 from tillroll.operators.labels import label_weights, repair_weights, resolved_labels
-from tillroll.operators.normalize import month_start, normalize_lines, normalized_description
+from tillroll.operators.normalize import month_start, normalize_lines
 from tillroll.schema import CLEAN_LINE_COLUMNS, CLEAN_LINE_SCHEMA
 
-#: Groups of product codes in which the cleaned lines are stored.
-CODE_GROUPS = 16
-
-_LABELS = "stock_code string, description string, weight bigint, lines bigint, months array<date>, final_description string, has_issue boolean, issue_category string"
+_LABEL = ["stock_code", "description"]
+_RESULTS = ["final_description", "has_issue", "issue_category"]
+_OLD = "struct<final_description:string,has_issue:boolean,issue_category:string>"
+_LABELS = "stock_code string, description string, weight bigint, lines bigint, earlier_lines bigint, final_description string, has_issue boolean, issue_category string, changed boolean"
 _REPORT = "month date, new_lines bigint, changed_lines bigint, changed_codes bigint, total_lines bigint"
 
 
@@ -41,13 +40,22 @@ class MonthlyTable:
         self.lines_path, self.labels_path = f"{folder}/clean_lines", f"{folder}/labels"
 
     def read(self) -> DataFrame:
-        """The cleaned lines of all months loaded so far."""
-        return self._stored().select(*CLEAN_LINE_COLUMNS)
+        """The cleaned lines of all months loaded so far, each in its newest version."""
+        stored = self._stored()
+        # A load corrects all earlier lines of a label, so older versions of them no longer count.
+        newest = stored.where("corrected").groupBy("stock_code", "label").agg(F.max("load").alias("newest"))
+        outdated = (stored.stock_code == newest.stock_code) & (stored.label == newest.label) & (stored.load < newest.newest)
+        return stored.join(newest, outdated, "left_anti").select(*CLEAN_LINE_COLUMNS)
 
     def _stored(self) -> DataFrame:
-        schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in CLEAN_LINE_SCHEMA)}, code_group int, month date"
+        schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in CLEAN_LINE_SCHEMA)}, label string, load date, corrected boolean"
         return self.spark.read.schema(schema).parquet(self.lines_path)
 
+    def _write(self, norm: DataFrame, labels: DataFrame, month: dt.date, corrected: bool) -> None:
+        """Clean normalised lines and store them with the `label` by which later loads find them."""
+        cleaned = apply_resolution(norm, labels.select(*_LABEL, *_RESULTS), self.rules, with_label=True)
+        cleaned.write.mode("overwrite").parquet(f"{self.lines_path}/load={month}/corrected={str(corrected).lower()}")
+
     def _labels(self, month: dt.date) -> DataFrame:
         return self.spark.read.schema(_LABELS).parquet(f"{self.labels_path}/{month}")
 
@@ -58,44 +66,29 @@ class MonthlyTable:
         and how many product codes they have.
         """
         new = normalize_lines(lines, self.rules)
-        weights = label_weights(new).withColumn("months", F.array(F.lit(month)))
-        before = None if previous is None else self._labels(previous)
-        if before is not None:
-            both = before.select(*weights.columns).unionByName(weights)
-            weights = both.groupBy("stock_code", "description").agg(F.sum("weight").alias("weight"), F.sum("lines").alias("lines"), F.flatten(F.collect_list("months")).alias("months"))
+        self._write_labels(new, month, previous)
+        after = self._labels(month)
+        self._write(new, after, month, corrected=False)
+        if previous is None:
+            return 0, 0
+        changed = after.where("changed")
+        earlier = self._stored().where((F.col("load") < F.lit(month)) & ~F.col("corrected")).drop("description", "has_issue", "issue_category")
+        affected = earlier.withColumnRenamed("label", "description").join(changed.select(*_LABEL), _LABEL, "left_semi")
+        self._write(affected, changed, month, corrected=True)
+        return tuple(changed.agg(F.coalesce(F.sum("earlier_lines"), F.lit(0)), F.count_distinct("stock_code")).first())
+
+    def _write_labels(self, new: DataFrame, month: dt.date, previous: dt.date | None) -> None:
+        """Store the dictionary of all lines so far; labels whose results differ from those before `month` lie apart."""
+        weights = label_weights(new).withColumns({"earlier_lines": F.lit(0).cast("bigint"), "old": F.lit(None).cast(_OLD)})
+        if previous is not None:
+            before = self._labels(previous).select(*_LABEL, "weight", "lines", F.col("lines").alias("earlier_lines"), F.struct(*_RESULTS).alias("old"))
+            sums = [F.sum(c).alias(c) for c in ("weight", "lines", "earlier_lines")]
+            weights = before.unionByName(weights).groupBy(*_LABEL).agg(*sums, F.max("old").alias("old"))
         weights = weights.checkpoint()
-        resolved = resolved_labels(repair_weights(weights, self.rules), self.rules)
-        weights.join(resolved, ["stock_code", "description"]).write.mode("overwrite").parquet(f"{self.labels_path}/{month}")
-        after = self._labels(month).drop("weight", "lines", "months")
-
-        cleaned = apply_resolution(new, after, self.rules).withColumns({"code_group": self._group(), "month": F.lit(month)})
-        changed = []
-        if before is not None:
-            months = F.array_distinct(F.flatten(F.collect_list("months"))).alias("months")
-            counts = [F.sum("lines").alias("lines"), F.count_distinct("stock_code").alias("codes")]
-            changed = self._changes(before, after).groupBy("code_group").agg(*counts, months).collect()  # a row for each group of codes
-        if changed:
-            touched = [(F.col("code_group") == r.code_group) & F.col("month").isin(r.months) for r in changed]
-            earlier = self._stored().where(reduce(Column.__or__, touched))
-            norm = earlier.withColumn("description", normalized_description("orig_description", self.rules)).drop("has_issue", "issue_category")
-            # A line's month is that of its time.
-            again = apply_resolution(norm, after, self.rules).withColumns({"code_group": self._group(), "month": month_start("invoice_ts")})
-            cleaned = cleaned.unionByName(again)
-        # One file for each group and month, or several of even size where a group is large.
-        cleaned = cleaned.hint("rebalance", "code_group", "month")
-        cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("code_group", "month").parquet(self.lines_path)
-        return sum(r.lines for r in changed), sum(r.codes for r in changed)
-
-    @staticmethod
-    def _group() -> Column:
-        return F.pmod(F.hash("stock_code"), F.lit(CODE_GROUPS))
-
-    def _changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        """Labels that lines of earlier months carry and that are now repaired or tagged in another way."""
-        results = ["final_description", "has_issue", "issue_category"]
-        now = after.withColumnsRenamed({c: f"new_{c}" for c in results})
-        same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in results]
-        return before.join(now, ["stock_code", "description"]).where(~(same[0] & same[1] & same[2])).withColumn("code_group", self._group())
+        resolved = resolved_labels(repair_weights(weights.drop("earlier_lines", "old"), self.rules), self.rules)
+        changed = F.col("old").isNotNull() & ~F.col("old").eqNullSafe(F.struct(*_RESULTS))
+        labels = weights.join(resolved, _LABEL).withColumn("changed", changed).drop("old")
+        labels.write.mode("overwrite").partitionBy("changed").parquet(f"{self.labels_path}/{month}")
 
 
 def load_by_month(lines: DataFrame, folder: str, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
